@@ -60,19 +60,18 @@ class TextClassifier:
     text_col: str
     history: list[dict] = field(default_factory=list)
 
-    @property
-    def featurizer(self) -> Featurizer:
-        return Featurizer(self.tfidf, self.text_col)
+    def featurizer(self, text_col: str | None = None) -> Featurizer:
+        return Featurizer(self.tfidf, text_col or self.text_col)
 
-    def probabilities(self, df: DataFrame) -> DataFrame:
+    def probabilities(self, df: DataFrame, text_col: str | None = None) -> DataFrame:
         """Adds ``probabilities`` (array<double>, label order); empty vectors are scored too."""
-        scored = self.model.transform(self.featurizer.transform(df))
+        scored = self.model.transform(self.featurizer(text_col).transform(df))
         out = scored.withColumn("probabilities", vector_to_array("probability"))
         return out.drop("features", "rawPrediction", "probability", "prediction")
 
-    def predict(self, df: DataFrame) -> DataFrame:
+    def predict(self, df: DataFrame, text_col: str | None = None) -> DataFrame:
         """Adds ``probabilities``, ``predicted``, ``predicted_class`` and ``confidence`` (percent)."""
-        p = self.probabilities(df)
+        p = self.probabilities(df, text_col)
         return (p.withColumn("predicted", predicted_label())
                 .withColumn("predicted_class", class_name_of(self.class_names, "predicted"))
                 .withColumn("confidence", F.array_max("probabilities") * 100.0))
