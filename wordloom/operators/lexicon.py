@@ -94,9 +94,9 @@ def polarity_label(score: Column | str, long: bool = False) -> Column:
 
 
 def valence_label(compound: Column | str) -> Column:
-    """Positive Emotion at >= 0.05, Negative Emotion at <= -0.05, else Neutral Emotion; null stays null."""
+    """Positive Emotion at >= 0.05, Negative Emotion at <= -0.05, else Neutral Emotion; null or NaN gives null."""
     c = F.col(compound) if isinstance(compound, str) else compound
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
+    return (F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
             .when(c >= 0.05, F.lit("Positive Emotion"))
             .when(c <= -0.05, F.lit("Negative Emotion"))
             .otherwise(F.lit("Neutral Emotion")))
