@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.missing import is_missing, is_present
 from wordloom.operators import classify, lexicon, metrics, split, tfidf
+from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import fitted
 from wordloom.session import scratch_path
 from wordloom.sources.tables import read_table
@@ -320,3 +321,64 @@ def model_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy(F.col("predicted_class").alias("model_class"),
                      lexicon.polarity_label("polarity").alias("lexicon_label"))
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------
+
+COMPLETE_POSTS_SQL = S.COMPLETE_POSTS
+
+QUARANTINED_POSTS_SQL = f"""
+SELECT post_id, posted_at, text, sentiment,
+       CASE WHEN NOT {S.present('text')} AND NOT {S.present('sentiment')} THEN 'missing_both'
+            WHEN NOT {S.present('text')} THEN 'missing_text' ELSE 'missing_label' END AS reason
+FROM sentiment_posts WHERE NOT ({S.present('text')} AND {S.present('sentiment')})"""
+
+LABEL_ENCODING_SQL = f"""
+SELECT sentiment AS class_name, CAST(row_number() OVER (ORDER BY sentiment) - 1 AS INTEGER) AS label,
+       count(*) AS n_rows
+FROM ({S.COMPLETE_POSTS}) GROUP BY sentiment"""
+
+POST_TERM_COUNTS_SQL = f"SELECT post_id, term, n FROM ({S.POST_TERM_COUNTS})"
+
+VOCABULARY_SQL = f'SELECT term, df, total, "index" FROM ({S.POST_VOCABULARY})'
+
+FEATURE_NAMES_SQL = f'SELECT "index", term FROM ({S.POST_VOCABULARY})'
+
+IDF_SQL = f"SELECT term, df, idf FROM ({S.POST_VOCABULARY})"
+
+POST_TFIDF_SQL = f"SELECT post_id, term, tfidf FROM ({S.POST_TFIDF})"
+
+FEATURE_VECTORS_SQL = f"""
+WITH labels AS (SELECT class_name, label FROM ({LABEL_ENCODING_SQL})),
+vec AS (SELECT post_id, list("index" ORDER BY "index") AS indices, list(tfidf ORDER BY "index") AS vals
+        FROM ({S.POST_TFIDF}) GROUP BY post_id)
+SELECT d.post_id, l.label, CAST((SELECT count(*) FROM ({S.POST_VOCABULARY})) AS INTEGER) AS size,
+       coalesce(v.indices, []::INTEGER[]) AS indices, coalesce(v.vals, []::DOUBLE[]) AS "values"
+FROM ({S.POST_DOCS}) d JOIN labels l ON l.class_name = d.sentiment LEFT JOIN vec v USING (post_id)"""
+
+EMOTION_COUNTS_SQL = f"""
+WITH docs AS (SELECT DISTINCT post_id, text FROM sentiment_posts WHERE {S.present('text')}),
+words AS (SELECT post_id, unnest(regexp_extract_all({S.lower_full('text')}, '\\p{{L}}+')) AS word FROM docs)
+SELECT post_id, emotion, count(*) AS n
+FROM words JOIN (SELECT DISTINCT word, emotion FROM emotion_lexicon) USING (word) GROUP BY ALL"""
+
+POLARITY_SQL = S.polarity_sql(S.DISTINCT_POSTS, "post_id", "text")
+
+POLARITY_LABEL_SQL = f"""
+SELECT post_id, {S.polarity_label_sql('polarity')} AS label, {S.polarity_label_sql('polarity', True)} AS label_long
+FROM ({POLARITY_SQL})"""
+
+VALENCE_SQL = S.valence_sql(S.DISTINCT_POSTS, "post_id", "text")
+
+VALENCE_LABEL_SQL = f"SELECT post_id, compound, {S.valence_label_sql('compound')} AS label FROM ({VALENCE_SQL})"
+
+LEXICON_VALENCE_REPORT_SQL = f"""
+SELECT p.post_id, {S.polarity_label_sql('p.polarity', True)} AS sentiment, {S.valence_label_sql('v.compound')} AS emotion
+FROM ({POLARITY_SQL}) p JOIN ({VALENCE_SQL}) v USING (post_id)"""
+
+LEXICON_LABEL_AGREEMENT_SQL = f"""
+WITH rows AS (
+  SELECT c.sentiment, {S.polarity_label_sql('p.polarity')} AS lexicon_label
+  FROM ({S.COMPLETE_POSTS}) c JOIN ({S.polarity_sql(S.POST_DOCS, 'post_id', 'text')}) p USING (post_id)),
+pairs AS (SELECT sentiment, lexicon_label, count(*) AS n FROM rows GROUP BY ALL)
+SELECT sentiment, lexicon_label, n, n / sum(n) OVER (PARTITION BY sentiment) AS share FROM pairs"""
