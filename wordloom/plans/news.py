@@ -16,6 +16,7 @@ from wordloom.functions.text import normalize_label, normalize_lang, strip_ascii
 from wordloom.operators import language as lang_ops
 from wordloom.operators import profile as prof
 from wordloom.operators.sentences import split_sentences as split_sentences_op
+from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import NEWS_KEY, fitted, write_and_read
 from wordloom.sources.tables import read_table
 
@@ -215,3 +216,85 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 def missing_headline(col: str = "headline"):
     return is_missing(col)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------
+
+STRIPPED_HEADLINES_SQL = f"""
+SELECT DISTINCT article_id, ingested_at, {S.strip_punct('headline')} AS stripped FROM news_articles"""
+
+HEADLINE_COUNTS_SQL = f"""
+SELECT DISTINCT article_id, ingested_at, {S.profile_counts('headline')} FROM news_articles"""
+
+HEADLINE_SENTENCES_SQL = f"""
+SELECT n.article_id, n.ingested_at, s.pos, s.sentence
+FROM ({S.sentences(S.DISTINCT_NEWS, 'doc_key', 'headline')}) s JOIN ({S.DISTINCT_NEWS}) n USING (doc_key)"""
+
+LANGUAGE_PROFILES_SQL = f"SELECT lang, gram, n, log_prob FROM ({S.language_profiles()})"
+
+DETECTED_LANGUAGE_SQL = f"""
+SELECT n.article_id, n.ingested_at, d.detected_language
+FROM ({S.detected_languages(S.DISTINCT_NEWS, 'doc_key', 'headline')}) d JOIN ({S.DISTINCT_NEWS}) n USING (doc_key)"""
+
+PROFILED_NEWS_SQL = S.NEWS_PROFILED
+
+TEXT_PROFILE_SQL = f"""
+SELECT article_id, ingested_at, language, word_count, sentence_count, tokens FROM (
+  SELECT n.article_id, n.ingested_at, d.detected_language AS language, {S.profile_counts('n.headline')},
+         CASE WHEN {S.present('n.headline')}
+              THEN {S.profile_tokens(S.lower_full(S.strip_punct('n.headline')))} END AS tokens
+  FROM ({S.detected_languages(S.DISTINCT_NEWS, 'doc_key', 'headline')}) d JOIN ({S.DISTINCT_NEWS}) n USING (doc_key))"""
+
+LANGUAGE_SUMMARY_SQL = f"""
+SELECT detected_language, count(*) AS n_docs, avg(word_count) AS avg_word_count,
+       CAST(max(word_count) AS INTEGER) AS max_word_count
+FROM ({S.NEWS_PROFILED}) GROUP BY detected_language"""
+
+CATEGORY_LANGUAGE_MIX_SQL = f"""
+WITH c AS (SELECT upper(trim(category)) AS category, detected_language, count(*) AS n_rows,
+                  avg(word_count) AS avg_word_count
+           FROM ({S.NEWS_PROFILED}) GROUP BY ALL)
+SELECT category, detected_language, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY category) AS share,
+       avg_word_count FROM c"""
+
+LANGUAGE_MISMATCH_SQL = f"""
+SELECT n.article_id, n.ingested_at, lower(trim(n.feed_lang)) AS declared, d.detected_language
+FROM ({S.detected_languages(S.DISTINCT_NEWS, 'doc_key', 'headline')}) d
+JOIN (SELECT DISTINCT {S.NEWS_DOC_KEY} AS doc_key, article_id, ingested_at, feed_lang FROM news_articles) n
+USING (doc_key)
+WHERE n.feed_lang IS NOT NULL AND lower(trim(n.feed_lang)) <> d.detected_language"""
+
+HELD_OUT_ROWS = (f"SELECT {S.NEWS_DOC_KEY} AS doc_key, headline, lower(trim(feed_lang)) AS declared FROM news_articles "
+                 f"WHERE article_id % 5 = 0 AND {S.present('headline')} AND feed_lang IS NOT NULL")
+
+DETECTION_ACCURACY_SQL = f"""
+WITH rows AS ({HELD_OUT_ROWS}),
+detected AS ({S.detected_languages('SELECT DISTINCT doc_key, headline FROM rows', 'doc_key', 'headline',
+                                   'article_id % 5 <> 0')})
+SELECT declared, count(*) AS n_rows, count(*) FILTER (WHERE detected_language = declared) AS n_correct,
+       count(*) FILTER (WHERE detected_language = 'unknown') AS n_unknown,
+       count(*) FILTER (WHERE detected_language = declared) / count(*) AS accuracy
+FROM rows JOIN detected USING (doc_key) GROUP BY declared"""
+
+CORPUS_PREVIEW_SQL = """
+WITH ranked AS (
+  SELECT article_id, ingested_at, headline, category, row_number() OVER (ORDER BY ingested_at, article_id) AS rank,
+         count(*) OVER () AS n_rows
+  FROM news_articles)
+SELECT CAST(rank AS INTEGER) AS rank, article_id, ingested_at, headline, category, n_rows FROM ranked WHERE rank <= 5"""
+
+QUALITY_REPORT_SQL = f"""
+WITH versions AS (
+  SELECT article_id, ingested_at, count(*) AS copies, any_value(headline) AS headline,
+         any_value(published_at) AS published_at
+  FROM news_articles GROUP BY article_id, ingested_at),
+flagged AS (SELECT *, ingested_at > min(ingested_at) OVER (PARTITION BY article_id) AS is_correction FROM versions)
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day,
+       CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(sum(CASE WHEN headline IS NULL THEN copies ELSE 0 END) AS BIGINT) AS n_null_headline,
+       CAST(sum(CASE WHEN headline IN ({S.MARKERS}) THEN copies ELSE 0 END) AS BIGINT) AS n_marker_headline,
+       CAST(sum(copies - 1) AS BIGINT) AS n_exact_copies,
+       CAST(sum(CASE WHEN is_correction THEN copies ELSE 0 END) AS BIGINT) AS n_corrections,
+       CAST(sum(CASE WHEN published_at IS NOT NULL AND ingested_at > published_at + INTERVAL 1 DAY
+                     THEN copies ELSE 0 END) AS BIGINT) AS n_late
+FROM flagged GROUP BY ALL"""

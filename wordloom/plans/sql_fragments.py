@@ -152,3 +152,118 @@ def valence_label_sql(compound: str) -> str:
 
 
 DISTINCT_POSTS = "SELECT DISTINCT post_id, text FROM sentiment_posts"
+
+
+# News ------------------------------------------------------------------------
+
+WORD_BOUNDARY = r"[^\p{L}\p{N}_]"
+FUSED = (("can", "not"), ("gim", "me"), ("gon", "na"), ("got", "ta"), ("lem", "me"), ("wan", "na"))
+QUOTES = "«»“”‘’„"
+
+
+def split_fused(expr: str) -> str:
+    """Whole-word cannot, gimme, gonna, gotta, lemme, wanna split in two (two passes cover adjacent words)."""
+    out = expr
+    for _ in range(2):
+        for a, b in FUSED:
+            pattern = f"(?i)(^|{WORD_BOUNDARY})({a})({b})($|{WORD_BOUNDARY})"
+            out = f"regexp_replace({out}, '{pattern}', '\\1 \\2 \\3 \\4', 'g')"
+    return out
+
+
+def strip_punct(expr: str) -> str:
+    return f"regexp_replace({expr}, '{PUNCT_CLASS}', '', 'g')"
+
+
+def profile_tokens(stripped: str) -> str:
+    return f"regexp_extract_all({split_fused(stripped)}, '[{QUOTES}]|[^{WS}{QUOTES}]+')"
+
+
+def profile_counts(text: str) -> str:
+    """word_count, sentence_count, token_count of a headline column (null when missing)."""
+    s = strip_punct(text)
+    return f"""
+CASE WHEN {present(text)} THEN CAST(len({profile_tokens(s)}) AS INTEGER) END AS word_count,
+CASE WHEN {present(text)} THEN CASE WHEN regexp_full_match({s}, '[{WS}]*') THEN 0 ELSE 1 END END AS sentence_count,
+CASE WHEN {present(text)} THEN CAST(len({profile_tokens(lower_full(s))}) AS INTEGER) END AS token_count"""
+
+
+# A single text key for news item versions, so the per-document SQL can take one key column.
+NEWS_DOC_KEY = "CAST(article_id AS VARCHAR) || '@' || CAST(epoch_us(ingested_at) AS VARCHAR)"
+
+DISTINCT_NEWS = f"SELECT DISTINCT {NEWS_DOC_KEY} AS doc_key, article_id, ingested_at, headline FROM news_articles"
+
+
+def grams(source: str, key: str, text: str) -> str:
+    """(key, gram): character 1-3-grams of the padded lower-cased words of the first 10,000 characters."""
+    words = f"regexp_extract_all({lower_full(f'substr({text}, 1, 10000)')}, '[\\p{{L}}\\p{{M}}]+')"
+    padded = "(' ' || w || ' ')"
+    return f"""
+SELECT {key}, unnest(list_concat(
+    list_transform(range(1, length(w) + 1), lambda i: substr(w, i, 1)),
+    list_transform(range(1, length(w) + 2), lambda i: substr({padded}, i, 2)),
+    list_transform(range(1, length(w) + 1), lambda i: substr({padded}, i, 3)))) AS gram
+FROM (SELECT {key}, unnest({words}) AS w FROM ({source}))"""
+
+
+def language_profiles(training_filter: str = "TRUE") -> str:
+    """(lang, gram, n, log_prob, unseen) fitted on news rows with a headline and a declared language."""
+    training = (f"SELECT lower(trim(feed_lang)) AS lang, headline FROM news_articles "
+                f"WHERE {present('headline')} AND feed_lang IS NOT NULL AND ({training_filter})")
+    return f"""
+WITH counts AS (SELECT lang, gram, count(*) AS n FROM ({grams(training, 'lang', 'headline')}) GROUP BY ALL),
+totals AS (SELECT lang, sum(n) AS t FROM counts GROUP BY lang),
+distinct_grams AS (SELECT count(DISTINCT gram) AS g FROM counts)
+SELECT c.lang, c.gram, c.n, ln((c.n + 0.5) / (t.t + 0.5 * d.g)) AS log_prob, ln(0.5 / (t.t + 0.5 * d.g)) AS unseen
+FROM counts c JOIN totals t USING (lang), distinct_grams d"""
+
+
+def detected_languages(docs: str, key: str, text: str, training_filter: str = "TRUE") -> str:
+    """(key, detected_language) for every row of ``docs``; 'unknown' when missing or no gram is known."""
+    profile = language_profiles(training_filter)
+    return f"""
+WITH profile AS ({profile}),
+langs AS (SELECT DISTINCT lang, unseen FROM profile),
+doc_grams AS (SELECT {key}, gram FROM ({grams(f"SELECT * FROM ({docs}) WHERE {present(text)}", key, text)})
+              WHERE gram IN (SELECT gram FROM profile)),
+scores AS (
+  SELECT g.{key}, l.lang, sum(coalesce(p.log_prob, l.unseen)) AS score
+  FROM doc_grams g CROSS JOIN langs l LEFT JOIN profile p ON p.lang = l.lang AND p.gram = g.gram
+  GROUP BY ALL),
+best AS (SELECT {key}, first(lang ORDER BY score DESC, lang) AS lang FROM scores GROUP BY {key})
+SELECT d.{key}, coalesce(b.lang, 'unknown') AS detected_language
+FROM (SELECT DISTINCT {key} FROM ({docs})) d LEFT JOIN best b USING ({key})"""
+
+
+NEWS_PROFILED = f"""
+WITH rows AS (SELECT {NEWS_DOC_KEY} AS doc_key, * FROM news_articles),
+detected AS ({detected_languages(DISTINCT_NEWS, 'doc_key', 'headline')})
+SELECT r.article_id, r.headline, r.short_description, r.category, r.authors, r.keywords, r.link, r.feed_lang,
+       r.published_at, r.ingested_at, d.detected_language, {profile_counts('r.headline')}
+FROM rows r JOIN detected d USING (doc_key)"""
+
+OPENING_MARKS = "\"''“‘«„‹(\\[{"
+CLOSING_MARKS = "\"''”’»›)\\]}"
+
+
+def sentences(docs: str, key: str, text: str) -> str:
+    closers = f"[{CLOSING_MARKS}]"
+    openers = f"[{OPENING_MARKS}]"
+    return f"""
+WITH pieces AS (SELECT {key}, unnest(p) AS piece, generate_subscripts(p, 1) AS i
+                FROM (SELECT {key}, regexp_extract_all({text}, '[^{WS}]+') AS p FROM ({docs}) WHERE {present(text)})),
+flagged AS (
+  SELECT {key}, i, piece, regexp_extract(piece, '([.?!]+){closers}*$', 1) AS run,
+         regexp_replace({lower_full(f"regexp_replace(regexp_extract(piece, '^(.*?[.?!]+){closers}*$', 1), '^{openers}+', '')")},
+                        '\\.$', '') AS core
+  FROM pieces),
+marked AS (
+  SELECT {key}, i, piece,
+         CAST(length(run) > 0 AND NOT (run = '.' AND (core IN (SELECT lower(abbreviation) FROM abbreviations)
+                                                      OR regexp_full_match(core, '\\p{{L}}'))) AS INTEGER) AS boundary
+  FROM flagged),
+numbered AS (
+  SELECT {key}, i, piece, coalesce(sum(boundary) OVER (PARTITION BY {key} ORDER BY i
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pos
+  FROM marked)
+SELECT {key}, CAST(pos AS INTEGER) AS pos, string_agg(piece, ' ' ORDER BY i) AS sentence FROM numbered GROUP BY ALL"""
