@@ -15,6 +15,7 @@ from wordloom.functions.stemmers import stem_column
 from wordloom.functions.text import whitespace_pieces
 from wordloom.operators import morphology as morph
 from wordloom.operators.joins import lookup_join
+from wordloom.plans import sql_fragments as S
 from wordloom.sources.tables import read_table
 
 
@@ -138,3 +139,57 @@ def lemma_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("lemma") != F.col("word")).alias("n_changed"),
         F.count_if(F.col("in_dictionary")).alias("n_in_dictionary"),
         F.count_if(~F.col("valid")).alias("n_invalid_class"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------
+
+CONSOLE_WORDS_SQL = f"""
+SELECT request_id, CAST(pos - 1 AS INTEGER) AS pos, token FROM (
+  SELECT request_id, unnest(p) AS token, generate_subscripts(p, 1) AS pos
+  FROM (SELECT request_id, regexp_extract_all(line, '[^{S.WS}]+') AS p FROM stem_requests))"""
+
+WORD_CLASS_SQL = """
+SELECT request_id, word_class AS typed,
+       CASE WHEN lower(word_class) IN ('n', 'v', 'a', 'r') THEN lower(word_class) ELSE 'n' END AS word_class,
+       coalesce(lower(word_class) IN ('n', 'v', 'a', 'r'), false) AS valid
+FROM lemma_requests"""
+
+_RULES = ", ".join(f"('{c}', '{s}', '{r}')" for c, s, r in morph.LEMMA_RULES)
+
+LEMMA_TABLE_SQL = f"""
+WITH req AS (
+  SELECT request_id, session_id, word,
+         CASE WHEN lower(word_class) IN ('n', 'v', 'a', 'r') THEN lower(word_class) ELSE 'n' END AS word_class,
+         coalesce(lower(word_class) IN ('n', 'v', 'a', 'r'), false) AS valid
+  FROM lemma_requests),
+pairs AS (SELECT word, word_class, count(*) AS n_requests FROM req GROUP BY ALL),
+rules(word_class, suffix, replacement) AS (VALUES {_RULES}),
+exc AS (SELECT p.word, p.word_class, e.lemma AS cand FROM pairs p JOIN lemma_exceptions e USING (word, word_class)),
+ruled AS (
+  SELECT p.word, p.word_class, left(p.word, length(p.word) - length(r.suffix)) || r.replacement AS cand
+  FROM pairs p JOIN rules r ON p.word_class = r.word_class AND ends_with(p.word, r.suffix)
+  WHERE NOT EXISTS (SELECT 1 FROM lemma_exceptions e WHERE e.word = p.word AND e.word_class = p.word_class)),
+cands AS (SELECT word, word_class, word AS cand FROM pairs UNION ALL SELECT * FROM exc UNION ALL SELECT * FROM ruled),
+found AS (SELECT c.* FROM cands c
+          WHERE EXISTS (SELECT 1 FROM lemma_dictionary d WHERE d.lemma = c.cand AND d.word_class = c.word_class)),
+best AS (SELECT word, word_class, first(cand ORDER BY length(cand), cand) AS lemma FROM found GROUP BY ALL)
+SELECT p.word, p.word_class, coalesce(b.lemma, p.word) AS lemma, p.n_requests
+FROM pairs p LEFT JOIN best b USING (word, word_class)"""
+
+LEMMA_REQUESTS_SQL = f"""
+WITH req AS (
+  SELECT request_id, session_id, word,
+         CASE WHEN lower(word_class) IN ('n', 'v', 'a', 'r') THEN lower(word_class) ELSE 'n' END AS word_class,
+         coalesce(lower(word_class) IN ('n', 'v', 'a', 'r'), false) AS valid
+  FROM lemma_requests)
+SELECT r.request_id, r.session_id, r.word, r.word_class, t.lemma, r.valid
+FROM req r JOIN ({LEMMA_TABLE_SQL}) t USING (word, word_class)"""
+
+LEMMA_ANSWERS_SQL = f"SELECT request_id, session_id, word, word_class, lemma FROM ({LEMMA_REQUESTS_SQL})"
+
+LEMMA_COVERAGE_SQL = f"""
+SELECT r.word_class, count(*) AS n_requests, count(*) FILTER (WHERE r.lemma <> r.word) AS n_changed,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lemma_dictionary d
+                                      WHERE d.lemma = r.lemma AND d.word_class = r.word_class)) AS n_in_dictionary,
+       count(*) FILTER (WHERE NOT r.valid) AS n_invalid_class
+FROM ({LEMMA_REQUESTS_SQL}) r GROUP BY r.word_class"""

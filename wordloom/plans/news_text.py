@@ -20,6 +20,7 @@ from wordloom.operators.language import detect_language
 from wordloom.operators.sentences import split_sentences
 from wordloom.plans import news as news_plans
 from wordloom.plans import posts as post_plans
+from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import NEWS_KEY, fitted
 from wordloom.sources.tables import read_table
 
@@ -57,7 +58,8 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) ->
     weighted = weights.join(docs.select(*NEWS_KEY, "category", "copies"), NEWS_KEY)
     scores = weighted.groupBy(normalize_label("category").alias("category"), "term").agg(
         F.sum(F.col("tfidf") * F.col("copies")).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("score"), F.asc("term")))
+    # Scores that are equal up to rounding noise tie, and ties go to the smaller term.
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc(F.round("score", 9)), F.asc("term")))
     return (scores.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
             .select("category", "rank", "term", "score"))
 
@@ -88,7 +90,8 @@ def news_sentiment_by_category_month(spark: SparkSession, tables_dir: str) -> Da
         F.sum(F.when(label == "Positive", c).otherwise(0)).alias("n_positive"),
         F.sum(F.when(label == "Negative", c).otherwise(0)).alias("n_negative"),
         F.sum(F.when(label == "Neutral", c).otherwise(0)).alias("n_neutral"),
-        (F.sum(F.col("compound") * c) / F.sum(c)).alias("avg_compound"))
+        # Compounds have four decimals: summing them as decimals keeps the mean exact.
+        (F.sum(F.col("compound").cast("decimal(18,4)") * c).cast("double") / F.sum(c)).alias("avg_compound"))
 
 
 def emotion_profile_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,3 +203,66 @@ def feed_language_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detected language per distinct key (used by streaming jobs and reports)."""
     return detect_language(news_plans.news(spark, tables_dir), news_plans.news_language_model(spark, tables_dir),
                            NEWS_KEY, "headline")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------
+
+_HEADLINE_DOCS = f"""
+SELECT {S.NEWS_DOC_KEY} AS doc_key, any_value(article_id) AS article_id, any_value(ingested_at) AS ingested_at,
+       any_value(headline) AS headline, any_value(upper(trim(category))) AS category,
+       any_value(published_at) AS published_at, count(*) AS copies
+FROM news_articles WHERE {S.present('headline')} GROUP BY doc_key"""
+
+PER_DOCUMENT_TFIDF_SQL = f"""
+WITH docs AS ({_HEADLINE_DOCS}),
+counts AS (SELECT doc_key, term, count(*) AS n FROM ({S.term_rows('SELECT * FROM docs', 'doc_key', 'headline', False)})
+           GROUP BY ALL)
+SELECT d.article_id, d.ingested_at, CAST(row_number() OVER (PARTITION BY doc_key ORDER BY term) - 1 AS INTEGER) AS "index",
+       c.term, c.n / sqrt(sum(c.n * c.n) OVER (PARTITION BY doc_key)) AS weight
+FROM counts c JOIN docs d USING (doc_key)"""
+
+FROZEN_TFIDF_SQL = f"""
+WITH docs AS ({_HEADLINE_DOCS}),
+counts AS (SELECT doc_key, term, count(*) AS n FROM ({S.term_rows('SELECT * FROM docs', 'doc_key', 'headline')})
+           GROUP BY ALL),
+raw AS (SELECT c.doc_key, c.term, c.n * v.idf AS w FROM counts c JOIN ({S.POST_VOCABULARY}) v USING (term))
+SELECT d.article_id, d.ingested_at, r.term, r.w / sqrt(sum(r.w * r.w) OVER (PARTITION BY doc_key)) AS tfidf
+FROM raw r JOIN docs d USING (doc_key)"""
+
+CATEGORY_TOP_TERMS_SQL = f"""
+WITH docs AS ({_HEADLINE_DOCS}),
+counts AS (SELECT doc_key, term, count(*) AS n FROM ({S.term_rows('SELECT * FROM docs', 'doc_key', 'headline')})
+           GROUP BY ALL),
+n AS (SELECT sum(copies) AS n FROM docs),
+stats AS (SELECT term, sum(copies) AS df, sum(c.n * copies) AS total FROM counts c JOIN docs USING (doc_key)
+          GROUP BY term),
+vocab AS (SELECT term, ln((1.0 + n.n) / (1.0 + df)) + 1 AS idf FROM stats, n
+          WHERE df >= 5 AND df <= 0.7 * n.n ORDER BY total DESC, term LIMIT 5000),
+raw AS (SELECT c.doc_key, c.term, c.n * v.idf AS w FROM counts c JOIN vocab v USING (term)),
+weights AS (SELECT doc_key, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_key)) AS tfidf FROM raw),
+scores AS (SELECT d.category, w.term, sum(w.tfidf * d.copies) AS score FROM weights w JOIN docs d USING (doc_key)
+           GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, term) AS rank FROM scores)
+SELECT category, CAST(rank AS INTEGER) AS rank, term, score FROM ranked WHERE rank <= 10"""
+
+CATEGORY_MONTH_TONE_SQL = f"""
+WITH docs AS ({_HEADLINE_DOCS}),
+pol AS ({S.polarity_sql('SELECT doc_key, headline FROM docs', 'doc_key', 'headline')}),
+val AS ({S.valence_sql('SELECT doc_key, headline FROM docs', 'doc_key', 'headline')}),
+scored AS (SELECT d.category, CAST(date_trunc('month', timezone('UTC', d.published_at)) AS DATE) AS month, d.copies,
+                  {S.polarity_label_sql('p.polarity')} AS label, v.compound
+           FROM docs d JOIN pol p USING (doc_key) JOIN val v USING (doc_key))
+SELECT category, month, CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(copies) FILTER (WHERE label = 'Positive'), 0) AS BIGINT) AS n_positive,
+       CAST(coalesce(sum(copies) FILTER (WHERE label = 'Negative'), 0) AS BIGINT) AS n_negative,
+       CAST(coalesce(sum(copies) FILTER (WHERE label = 'Neutral'), 0) AS BIGINT) AS n_neutral,
+       CAST(sum(CAST(compound AS DECIMAL(18, 4)) * copies) AS DOUBLE) / sum(copies) AS avg_compound
+FROM scored GROUP BY ALL"""
+
+CATEGORY_EMOTIONS_SQL = f"""
+WITH docs AS ({_HEADLINE_DOCS}),
+words AS (SELECT doc_key, unnest(regexp_extract_all({S.lower_full('headline')}, '\\p{{L}}+')) AS word FROM docs),
+counts AS (SELECT doc_key, emotion, count(*) AS n
+           FROM words JOIN (SELECT DISTINCT word, emotion FROM emotion_lexicon) USING (word) GROUP BY ALL)
+SELECT d.category, c.emotion, CAST(sum(c.n * d.copies) AS BIGINT) AS total, CAST(sum(d.copies) AS BIGINT) AS n_docs
+FROM counts c JOIN docs d USING (doc_key) GROUP BY ALL"""
