@@ -77,7 +77,9 @@ def polarity_scores(docs: DataFrame, polarity_lexicon: DataFrame, modifier_words
              * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
              * F.when(F.col("next1") == "!", F.lit(EXCLAMATION_FACTOR)).otherwise(F.lit(1.0)))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
-    per_doc = hits.groupBy(*key_cols).agg(F.avg(clamped).alias("_pol"), F.count(F.lit(1)).alias("_hits"))
+    # Averaging as decimals makes the mean independent of summation order.
+    mean = F.avg(clamped.cast("decimal(20,10)")).cast("double")
+    per_doc = hits.groupBy(*key_cols).agg(mean.alias("_pol"), F.count(F.lit(1)).alias("_hits"))
     return (docs.select(*key_cols).join(per_doc, key_cols, "left")
             .select(*key_cols, F.coalesce("_pol", F.lit(0.0)).alias("polarity"),
                     F.coalesce("_hits", F.lit(0)).cast("int").alias("n_hits")))

@@ -89,7 +89,7 @@ vals AS (
          * CASE WHEN neg1 OR (intensity IS NOT NULL AND neg2) THEN -0.5 ELSE 1.0 END
          * CASE WHEN next1 = '!' THEN 1.25 ELSE 1.0 END)) AS v
   FROM hits),
-agg AS (SELECT {key}, avg(v) AS pol, count(*) AS hits FROM vals GROUP BY {key})
+agg AS (SELECT {key}, CAST(avg(CAST(v AS DECIMAL(20, 10))) AS DOUBLE) AS pol, count(*) AS hits FROM vals GROUP BY {key})
 SELECT d.{key},
        CASE WHEN {present('d.text')} THEN coalesce(a.pol, 0.0) END AS polarity,
        CASE WHEN {present('d.text')} THEN CAST(coalesce(a.hits, 0) AS INTEGER) END AS n_hits
