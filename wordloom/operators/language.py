@@ -36,10 +36,17 @@ MAX_LANGUAGES = 10_000
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Fitted profiles: ``profiles`` has (lang, gram, n, log_prob); ``unseen`` maps lang to its unseen-gram log probability."""
+    """Fitted profiles.
+
+    ``profiles`` has (lang, gram, n, log_prob); ``unseen`` maps each language
+    to its unseen-gram log probability; ``weights`` has one row per known gram
+    with a column ``d<i>`` per language (``languages`` order): log_prob minus
+    unseen, 0 when that language lacks the gram.
+    """
 
     profiles: DataFrame
     unseen: dict[str, float]
+    weights: DataFrame
 
     @property
     def languages(self) -> list[str]:
@@ -71,44 +78,53 @@ def fit_language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str
         F.create_map(*[x for lang, d in sorted(denominators.items()) for x in (F.lit(lang), F.lit(d))]),
         F.col("lang"))
     profiles = counts.select("lang", "gram", "n", F.ln((F.col("n") + 0.5) / denominator).alias("log_prob"))
-    return LanguageProfiles(profiles=profiles, unseen=unseen)
+    return LanguageProfiles(profiles=profiles, unseen=unseen, weights=gram_weights(profiles, unseen))
+
 
+def gram_weights(profiles: DataFrame, unseen: dict[str, float]) -> DataFrame:
+    """One row per known gram with, for each language, log_prob minus unseen (0 when that language lacks it).
 
-def gram_weights(model: LanguageProfiles) -> DataFrame:
-    """One row per known gram with, for each language, log_prob minus unseen (0 when that language lacks it)."""
+    Checkpointed: every detection job joins against it.
+    """
     cols = [
-        F.sum(F.when(F.col("lang") == lang, F.col("log_prob") - F.lit(model.unseen[lang]))).alias(f"d{i}")
-        for i, lang in enumerate(model.languages)
+        F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("log_prob") - F.lit(unseen[lang]))), F.lit(0.0))
+        .alias(f"d{i}")
+        for i, lang in enumerate(sorted(unseen))
     ]
-    return model.profiles.groupBy("gram").agg(*cols)
+    return profiles.groupBy("gram").agg(*cols).checkpoint(eager=True)
 
 
 def score_languages(docs: DataFrame, model: LanguageProfiles, key_cols: list[str], text_col: str = "text",
                     max_chars: int = 10000, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """(keys..., detected_language) for documents with at least one known gram.
+    """(keys..., detected_language) for every row of ``docs`` (one row per key).
 
-    ``docs`` should hold one row per key with a present text.
+    Texts that are missing or have no known gram are ``unknown``. Grams are
+    exploded with ``explode_outer`` and left-joined to the gram weights, so
+    every document reaches the single per-document aggregation and no join
+    back is needed.
     """
     langs = model.languages
-    weights = maybe_broadcast(gram_weights(model), max_broadcast_rows)
-    grams = docs.select(*key_cols, F.explode(char_ngrams(text_col, max_chars)).alias("gram"))
-    hits = grams.join(weights, "gram")
+    weights = maybe_broadcast(model.weights, max_broadcast_rows)
+    gram_list = F.when(is_present(text_col), char_ngrams(text_col, max_chars))
+    grams = docs.select(*key_cols, F.explode_outer(gram_list).alias("gram"))
+    hits = grams.join(weights, "gram", "left")
     sums = hits.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("_known"),
+        F.count("d0").alias("_known"),
         *[F.sum(F.col(f"d{i}")).alias(f"_s{i}") for i in range(len(langs))])
-    scores = [F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) + F.col("_known") * F.lit(model.unseen[lang])
+    scores = [F.col(f"_s{i}") + F.col("_known") * F.lit(model.unseen[lang])
               for i, lang in enumerate(langs)]
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
     detected = F.coalesce(*[F.when(s == best, F.lit(lang)) for s, lang in zip(scores, langs)])
-    return sums.select(*key_cols, detected.alias("detected_language"))
+    return sums.select(*key_cols, F.when(F.col("_known") == 0, F.lit(UNKNOWN)).otherwise(detected)
+                       .alias("detected_language"))
 
 
 def detect_language(docs: DataFrame, model: LanguageProfiles, key_cols: list[str], text_col: str = "text",
                     max_chars: int = 10000) -> DataFrame:
-    """(keys..., detected_language) for every distinct key; missing or gram-less texts are ``unknown``."""
+    """(keys..., detected_language) for every distinct key; missing or gram-less texts are ``unknown``.
+
+    One shuffle: the de-duplication by key, whose partitioning the scoring
+    aggregation reuses.
+    """
     distinct_docs = docs.select(*key_cols, text_col).dropDuplicates(key_cols)
-    present = distinct_docs.where(is_present(text_col))
-    scored = score_languages(present, model, key_cols, text_col, max_chars)
-    return (distinct_docs.select(*key_cols)
-            .join(scored, key_cols, "left")
-            .select(*key_cols, F.coalesce("detected_language", F.lit(UNKNOWN)).alias("detected_language")))
+    return score_languages(distinct_docs, model, key_cols, text_col, max_chars)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.missing import is_present
 from wordloom.functions.text import count_char, letter_runs, polarity_tokens, whitespace_pieces
 from wordloom.operators.joins import maybe_broadcast
 
@@ -49,7 +50,7 @@ def _next(tokens: Column) -> Column:
 
 def polarity_scores(docs: DataFrame, polarity_lexicon: DataFrame, modifier_words: DataFrame,
                     key_cols: list[str], text_col: str) -> DataFrame:
-    """(keys..., polarity, n_hits) for every row of ``docs`` (one row per key, text present).
+    """(keys..., polarity, n_hits) for every row of ``docs`` (one row per key); null for a missing text.
 
     A hit is a token in the lexicon that is not a modifier. Its polarity is
     multiplied by the intensity of a modifier right before it, by -0.5 when
@@ -58,7 +59,7 @@ def polarity_scores(docs: DataFrame, polarity_lexicon: DataFrame, modifier_words
     the mean over hits, 0.0 without hits.
     """
     t = polarity_tokens(text_col)
-    zipped = docs.select(*key_cols, F.inline(F.arrays_zip(
+    zipped = docs.where(is_present(text_col)).select(*key_cols, F.inline(F.arrays_zip(
         t.alias("tok"), _shift(t, 1).alias("prev1"), _shift(t, 2).alias("prev2"), _next(t).alias("next1"))))
     hits_lex = maybe_broadcast(polarity_lexicon.where(~F.col("is_modifier"))
                                .select(F.col("word").alias("tok"), "polarity"))
@@ -80,9 +81,11 @@ def polarity_scores(docs: DataFrame, polarity_lexicon: DataFrame, modifier_words
     # Averaging as decimals makes the mean independent of summation order.
     mean = F.avg(clamped.cast("decimal(20,10)")).cast("double")
     per_doc = hits.groupBy(*key_cols).agg(mean.alias("_pol"), F.count(F.lit(1)).alias("_hits"))
-    return (docs.select(*key_cols).join(per_doc, key_cols, "left")
-            .select(*key_cols, F.coalesce("_pol", F.lit(0.0)).alias("polarity"),
-                    F.coalesce("_hits", F.lit(0)).cast("int").alias("n_hits")))
+    present = is_present(text_col)
+    return (docs.select(*key_cols, text_col).join(per_doc, key_cols, "left")
+            .select(*key_cols,
+                    F.when(present, F.coalesce("_pol", F.lit(0.0))).alias("polarity"),
+                    F.when(present, F.coalesce("_hits", F.lit(0)).cast("int")).alias("n_hits")))
 
 
 def polarity_label(score: Column | str, long: bool = False) -> Column:
@@ -106,7 +109,7 @@ def valence_label(compound: Column | str) -> Column:
 
 def valence_scores(docs: DataFrame, valence_lexicon: DataFrame, modifier_words: DataFrame,
                    key_cols: list[str], text_col: str) -> DataFrame:
-    """(keys..., compound) for every row of ``docs`` (one row per key, text present).
+    """(keys..., compound) for every row of ``docs`` (one row per key); null for a missing text.
 
     Tokens are white-space pieces; a piece whose lower case is in the lexicon
     stays whole, otherwise its edge ASCII punctuation is trimmed and empty
@@ -123,7 +126,8 @@ def valence_scores(docs: DataFrame, valence_lexicon: DataFrame, modifier_words:
     """
     lex = maybe_broadcast(valence_lexicon.select(F.col("word").alias("_w"), F.col("valence")))
     mods = maybe_broadcast(modifier_words.select(F.col("word").alias("_w"), "boost", "is_negator"))
-    pieces = docs.select(*key_cols, F.posexplode(whitespace_pieces(text_col)).alias("i", "piece"))
+    pieces = docs.where(is_present(text_col)).select(
+        *key_cols, F.posexplode(whitespace_pieces(text_col)).alias("i", "piece"))
     whole = lex.select(F.col("_w").alias("_lp"), F.lit(True).alias("_whole"))
     pieces = pieces.withColumn("_lp", F.lower("piece")).join(whole, "_lp", "left")
     token = F.when(F.col("_whole"), F.col("piece")).otherwise(
@@ -156,7 +160,8 @@ def valence_scores(docs: DataFrame, valence_lexicon: DataFrame, modifier_words:
     contribution = F.when(F.col("v") != 0, adjusted).otherwise(0.0)
     sums = toks.groupBy(*key_cols).agg(F.sum(contribution).alias("_s"))
 
-    marks = docs.select(*key_cols, count_char(text_col, "!").alias("_ex"), count_char(text_col, "?").alias("_qm"))
+    marks = docs.select(*key_cols, is_present(text_col).alias("_present"),
+                        count_char(text_col, "!").alias("_ex"), count_char(text_col, "?").alias("_qm"))
     scored = marks.join(sums, key_cols, "left").withColumn("_s", F.coalesce("_s", F.lit(0.0)))
     emphasis = (F.least(F.col("_ex"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
                 + F.when(F.col("_qm") > 3, QUESTION_MANY).when(F.col("_qm") > 1, F.col("_qm") * QUESTION_STEP)
@@ -164,7 +169,7 @@ def valence_scores(docs: DataFrame, valence_lexicon: DataFrame, modifier_words:
     s = F.col("_s")
     boosted = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
     compound = F.round(boosted / F.sqrt(boosted * boosted + COMPOUND_ALPHA), 4)
-    return scored.select(*key_cols, compound.alias("compound"))
+    return scored.select(*key_cols, F.when(F.col("_present"), compound).alias("compound"))
 
 
 def emotion_counts(docs: DataFrame, emotion_lexicon: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:

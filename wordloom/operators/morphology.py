@@ -6,15 +6,15 @@ vocabulary first (one aggregation with map-side combining), normalises each
 word once, and joins the result back to the occurrences. The join
 broadcasts the vocabulary table only after checking its size.
 
-Lemmas are looked up entirely with joins: candidate forms come from the
-exception list and from suffix rules (a broadcast join on the word class
-with an ``endswith`` condition), a semi join keeps the candidates present in
-the dictionary, and the shortest candidate wins.
+Lemmas are looked up with joins: candidate forms come from the exception
+list (broadcast) and from the constant suffix rules (inline expressions), a
+semi join keeps the candidates present in the dictionary, and the shortest
+candidate wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.stemmers import stem_column
@@ -63,8 +63,14 @@ def valid_word_class(typed: Column | str) -> Column:
     return F.coalesce(c.isin(*WORD_CLASSES), F.lit(False))
 
 
-def lemma_rules(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(LEMMA_RULES), "word_class string, suffix string, replacement string")
+def rule_candidates(word: Column, word_class: Column) -> Column:
+    """Every single suffix-rule rewrite of ``word`` for its class (the rules are constants, so no join)."""
+    rewrites = [
+        F.when((word_class == cls) & word.endswith(suffix),
+               F.concat(F.substring(word, F.lit(1), F.length(word) - len(suffix)), F.lit(replacement)))
+        for cls, suffix, replacement in LEMMA_RULES
+    ]
+    return F.filter(F.array(*rewrites), lambda c: c.isNotNull())
 
 
 def lemmatize_pairs(pairs: DataFrame, dictionary: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -74,23 +80,21 @@ def lemmatize_pairs(pairs: DataFrame, dictionary: DataFrame, exceptions: DataFra
     it has none, the word plus each single suffix-rule rewrite. The lemma is
     the shortest candidate found in the dictionary for the class (ties
     alphabetical); with none, the word itself. Matching is exact.
+
+    One row per pair is expanded into its candidates with narrow operations
+    (the exception lists and the dictionary are broadcast after a size
+    check), so the final aggregation stays on the pairs' partitioning.
     """
-    spark = pairs.sparkSession
     keys = ["word", "word_class"]
-    exc = maybe_broadcast(exceptions.select("word", "word_class", F.col("lemma").alias("candidate")))
-    from_exceptions = pairs.join(exc, keys)
-    has_exception = from_exceptions.select(*keys).distinct().withColumn("_has_exc", F.lit(True))
-    rules = F.broadcast(lemma_rules(spark))
-    ruled = (pairs.join(has_exception, keys, "left_anti").alias("p")
-             .join(rules.alias("r"), (F.col("p.word_class") == F.col("r.word_class"))
-                   & F.col("p.word").endswith(F.col("r.suffix")))
-             .select(F.col("p.word").alias("word"), F.col("p.word_class").alias("word_class"),
-                     F.concat(F.expr("substring(p.word, 1, length(p.word) - length(r.suffix))"),
-                              F.col("r.replacement")).alias("candidate")))
-    itself = pairs.select(*keys, F.col("word").alias("candidate"))
-    candidates = itself.unionByName(from_exceptions.select(*keys, "candidate")).unionByName(ruled)
+    exc = maybe_broadcast(exceptions.groupBy("word", "word_class")
+                          .agg(F.collect_set("lemma").alias("_exceptions")))
+    with_exc = pairs.join(exc, keys, "left")
+    rules = rule_candidates(F.col("word"), F.col("word_class"))
+    candidates = F.when(F.col("_exceptions").isNotNull(), F.array_union(F.array("word"), F.col("_exceptions"))) \
+        .otherwise(F.array_union(F.array("word"), rules))
+    exploded = with_exc.select(*keys, F.explode(candidates).alias("candidate"))
     known = maybe_broadcast(dictionary.select(F.col("lemma").alias("candidate"), "word_class").distinct())
-    found = candidates.join(known, ["candidate", "word_class"], "left_semi")
+    found = exploded.join(known, ["candidate", "word_class"], "left_semi")
     best = found.groupBy(*keys).agg(F.min(F.struct(F.length("candidate").alias("len"), "candidate")).alias("_b"))
     return (pairs.join(best, keys, "left")
             .select(*keys, F.coalesce(F.col("_b.candidate"), F.col("word")).alias("lemma")))

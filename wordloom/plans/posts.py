@@ -240,17 +240,13 @@ def _lexicon_tables(spark: SparkSession, tables_dir: str):
 def polarity_of(spark: SparkSession, tables_dir: str, docs: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
     """(keys..., polarity, n_hits); null polarity and hits for a missing text."""
     pol, mods, _, _ = _lexicon_tables(spark, tables_dir)
-    present = docs.where(is_present(text_col))
-    scores = lexicon.polarity_scores(present, pol, mods, key_cols, text_col)
-    return docs.select(*key_cols).join(scores, key_cols, "left")
+    return lexicon.polarity_scores(docs, pol, mods, key_cols, text_col)
 
 
 def valence_of(spark: SparkSession, tables_dir: str, docs: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
     """(keys..., compound); null for a missing text."""
     _, mods, val, _ = _lexicon_tables(spark, tables_dir)
-    present = docs.where(is_present(text_col))
-    scores = lexicon.valence_scores(present, val, mods, key_cols, text_col)
-    return docs.select(*key_cols).join(scores, key_cols, "left")
+    return lexicon.valence_scores(docs, val, mods, key_cols, text_col)
 
 
 def polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
