@@ -108,7 +108,7 @@ def evaluate(model: LogisticRegressionModel, data: DataFrame, label_col: str, we
 
 def train_classifier(docs: DataFrame, tfidf: TfidfModel, class_names: list[str], text_col: str,
                      label_col: str = "label", train_weight: str = "train_weight",
-                     test_weight: str = "test_weight", epochs: int = 2, iterations_per_epoch: int = 30,
+                     test_weight: str = "test_weight", epochs: int = 2, iterations_per_epoch: int = 10,
                      reg_param: float = 1e-4) -> TextClassifier:
     """Fit on documents with ``train_weight > 0``; record loss and accuracy after every epoch.
 

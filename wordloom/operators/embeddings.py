@@ -16,14 +16,28 @@ from pyspark.sql import functions as F
 from wordloom.operators.joins import lookup_join
 
 
+# Sentences per training partition when the partition count is chosen automatically.
+SENTENCES_PER_PARTITION = 1_000_000
+
+
 def train_word_vectors(sentences: DataFrame, tokens_col: str = "tokens", vector_size: int = 10, window: int = 2,
-                       min_count: int = 1, passes: int = 5, seed: int = 1, num_partitions: int = 1,
+                       min_count: int = 1, passes: int = 5, seed: int = 1, num_partitions: int | None = None,
                        max_sentence_length: int = 1000) -> Word2VecModel:
-    """Fit skip-gram vectors on an array<string> column of sentences."""
+    """Fit skip-gram vectors on an array<string> column of sentences.
+
+    MLlib merges the updates of several training partitions in shuffle-fetch
+    order, so only a single partition gives bit-identical vectors on rerun.
+    By default one partition is used up to ``SENTENCES_PER_PARTITION``
+    sentences and one more per that many beyond, trading exact repeatability
+    for parallelism only on large corpora.
+    """
+    sentences = sentences.select(tokens_col).where(F.size(tokens_col) > 0)
+    if num_partitions is None:
+        num_partitions = max(1, -(-sentences.count() // SENTENCES_PER_PARTITION))
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
                    numPartitions=num_partitions, maxSentenceLength=max_sentence_length, inputCol=tokens_col,
                    outputCol="_doc_vector")
-    return w2v.fit(sentences.select(tokens_col).where(F.size(tokens_col) > 0))
+    return w2v.fit(sentences)
 
 
 def word_vectors(model: Word2VecModel) -> DataFrame:
