@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from wordloom.operators import tfidf
 
@@ -67,7 +66,6 @@ def test_per_document_tfidf_sample_sentence(spark):
 def test_featurizer_matches_long_form_and_keeps_empty_documents(spark):
     texts = ["red red fox", "red dog", "blue dog", "", None, "unknown words only"]
     df, docs, counts = corpus(spark, texts)
-    model = tfidf.fit_vocabulary(counts, 3, min_df=1, max_df=1.0)
     model = tfidf.TfidfModel(terms=("blue", "dog", "fox", "red"), df=(1, 2, 1, 2), total=(1, 2, 1, 3), n_docs=3)
     feats = tfidf.Featurizer(model, "text", bigrams=False).transform(df)
     vectors = {r.doc_id: r.v for r in feats.select("doc_id", vector_to_array("features").alias("v")).collect()}
@@ -94,4 +92,3 @@ def test_no_python_in_tfidf_plan(spark):
     model = tfidf.fit_vocabulary(counts, 2, min_df=1, max_df=1.0)
     plan = tfidf.tfidf_weights(counts, model, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -91,19 +91,25 @@ def _fit(train: DataFrame, iterations: int, reg_param: float, label_col: str, we
     return lr.fit(train)
 
 
-def evaluate(model: LogisticRegressionModel, data: DataFrame, label_col: str, weight_col: str) -> dict:
-    """Weighted mean cross-entropy (probabilities floored at 1e-7) and accuracy."""
+def evaluate(model: LogisticRegressionModel, data: DataFrame, label_col: str,
+             weight_cols: tuple[str, ...]) -> dict[str, dict]:
+    """Weighted mean cross-entropy (probabilities floored at 1e-7) and accuracy, per weight column, in one pass."""
     scored = model.transform(data).withColumn("_p", vector_to_array("probability"))
     p_true = F.element_at("_p", F.col(label_col).cast("int") + 1)
-    w = F.col(weight_col)
-    row = scored.agg(
-        F.sum(w * -F.ln(F.greatest(p_true, F.lit(PROB_FLOOR)))).alias("loss"),
-        F.sum(F.when(predicted_label("_p") == F.col(label_col), w).otherwise(0.0)).alias("correct"),
-        F.sum(w).alias("weight")).first()
-    weight = row["weight"] or 0.0
-    if weight == 0:
-        return {"loss": None, "accuracy": None}
-    return {"loss": row["loss"] / weight, "accuracy": row["correct"] / weight}
+    loss = -F.ln(F.greatest(p_true, F.lit(PROB_FLOOR)))
+    correct = predicted_label("_p") == F.col(label_col)
+    aggs = []
+    for w in weight_cols:
+        aggs += [F.sum(F.col(w) * loss).alias(f"{w}_loss"),
+                 F.sum(F.when(correct, F.col(w)).otherwise(0.0)).alias(f"{w}_correct"),
+                 F.sum(w).alias(f"{w}_weight")]
+    row = scored.agg(*aggs).first()
+    out = {}
+    for w in weight_cols:
+        weight = row[f"{w}_weight"] or 0.0
+        out[w] = ({"loss": None, "accuracy": None} if weight == 0 else
+                  {"loss": row[f"{w}_loss"] / weight, "accuracy": row[f"{w}_correct"] / weight})
+    return out
 
 
 def train_classifier(docs: DataFrame, tfidf: TfidfModel, class_names: list[str], text_col: str,
@@ -121,13 +127,12 @@ def train_classifier(docs: DataFrame, tfidf: TfidfModel, class_names: list[str],
                                             F.col(test_weight).cast("double").alias(test_weight)))
     data = data.select("features", label_col, train_weight, test_weight).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col(train_weight) > 0)
-    test = data.where(F.col(test_weight) > 0)
     history = []
     model = None
     for epoch in range(1, epochs + 1):
         model = _fit(train, epoch * iterations_per_epoch, reg_param, label_col, train_weight)
-        tr = evaluate(model, train, label_col, train_weight)
-        va = evaluate(model, test, label_col, test_weight)
+        metrics = evaluate(model, data, label_col, (train_weight, test_weight))
+        tr, va = metrics[train_weight], metrics[test_weight]
         history.append({"epoch": epoch, "loss": tr["loss"], "accuracy": tr["accuracy"],
                         "val_loss": va["loss"], "val_accuracy": va["accuracy"]})
     data.unpersist()

@@ -8,6 +8,7 @@ token. Results are reproducible for a fixed seed and ``num_partitions``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -31,13 +32,16 @@ def train_word_vectors(sentences: DataFrame, tokens_col: str = "tokens", vector_
     sentences and one more per that many beyond, trading exact repeatability
     for parallelism only on large corpora.
     """
-    sentences = sentences.select(tokens_col).where(F.size(tokens_col) > 0)
-    if num_partitions is None:
-        num_partitions = max(1, -(-sentences.count() // SENTENCES_PER_PARTITION))
-    w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
-                   numPartitions=num_partitions, maxSentenceLength=max_sentence_length, inputCol=tokens_col,
-                   outputCol="_doc_vector")
-    return w2v.fit(sentences)
+    sentences = sentences.select(tokens_col).where(F.size(tokens_col) > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if num_partitions is None:
+            num_partitions = max(1, -(-sentences.count() // SENTENCES_PER_PARTITION))
+        w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
+                       numPartitions=num_partitions, maxSentenceLength=max_sentence_length, inputCol=tokens_col,
+                       outputCol="_doc_vector")
+        return w2v.fit(sentences)
+    finally:
+        sentences.unpersist()
 
 
 def word_vectors(model: Word2VecModel) -> DataFrame:

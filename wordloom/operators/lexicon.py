@@ -33,8 +33,6 @@ EXCLAMATION_STEP, EXCLAMATION_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MANY = 0.18, 0.96
 COMPOUND_ALPHA = 15.0
 
-SHORT_LABELS = ("Positive", "Negative", "Neutral")
-
 
 def _shift(tokens: Column, back: int) -> Column:
     """Element i is the token ``back`` places before token i (null before the start)."""

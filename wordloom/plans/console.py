@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.stemmers import stem_column
 from wordloom.functions.text import whitespace_pieces
+from wordloom.functions.time import utc_month
 from wordloom.operators import morphology as morph
 from wordloom.operators.joins import lookup_join
 from wordloom.plans import sql_fragments as S
@@ -75,7 +76,7 @@ def stemmer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_stems(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per calendar month: lines typed, and approximate distinct words and German stems."""
     lines = stem_requests(spark, tables_dir)
-    words = lines.select(F.trunc("entered_at", "month").alias("month"),
+    words = lines.select(utc_month("entered_at").alias("month"),
                          F.posexplode_outer(whitespace_pieces("line")).alias("pos", "word"))
     vocab = morph.stem_vocabulary(words.where(F.col("word").isNotNull()), "word", "snowball")
     stemmed = lookup_join(words, vocab, "word", "left")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.missing import NULL_MARKERS, is_missing, is_present
+from wordloom.functions.missing import NULL_MARKERS, is_present
 from wordloom.functions.text import normalize_label, normalize_lang, strip_ascii_punctuation, term_tokens, treebank_tokens
+from wordloom.functions.time import utc_date
 from wordloom.operators import language as lang_ops
 from wordloom.operators import profile as prof
 from wordloom.operators.sentences import split_sentences as split_sentences_op
@@ -170,7 +171,7 @@ def news_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = (F.col("published_at").isNotNull()
             & (F.col("ingested_at") > F.col("published_at") + F.expr("INTERVAL 1 DAY")))
     c = F.col("copies")
-    return versions.groupBy(F.to_date("ingested_at").alias("day")).agg(
+    return versions.groupBy(utc_date("ingested_at").alias("day")).agg(
         F.sum(c).alias("n_rows"),
         F.sum(F.when(F.col("headline").isNull(), c).otherwise(0)).alias("n_null_headline"),
         F.sum(F.when(F.col("headline").isin(*NULL_MARKERS), c).otherwise(0)).alias("n_marker_headline"),
@@ -214,8 +215,36 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return counts.orderBy(F.desc("approx_count"), "term").limit(k)
 
 
-def missing_headline(col: str = "headline"):
-    return is_missing(col)
+def headline_language_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared-by-detected language counts over rows with a headline and a declared language.
+
+    Shows which languages the detector takes for which declared feed
+    language; rows count with their repeats.
+    """
+    rows = news(spark, tables_dir).where(is_present("headline") & F.col("feed_lang").isNotNull())
+    detected = detect_language(spark, tables_dir)
+    return (rows.select(*NEWS_KEY, normalize_lang("feed_lang").alias("declared"))
+            .join(detected, NEWS_KEY)
+            .groupBy("declared", "detected_language").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+# Separators between names in the authors field, and the by-line prefix.
+AUTHOR_SEPARATORS = r",\s+|\s+and\s+|\s+&\s+"
+BYLINE_PREFIX = r"^(?i)by\s+"
+
+
+def news_author_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per author and category: authors split on ', ', ' and ', ' & ', a leading 'By ' removed.
+
+    An article counts once per author and category, however many versions
+    or copies name that author.
+    """
+    rows = news(spark, tables_dir).where(F.col("authors").isNotNull())
+    names = F.split(F.regexp_replace(F.trim("authors"), BYLINE_PREFIX, ""), AUTHOR_SEPARATORS)
+    authors = rows.select("article_id", normalize_label("category").alias("category"),
+                          F.explode(names).alias("author")).where(F.trim("author") != "")
+    return authors.groupBy(F.trim("author").alias("author"), "category").agg(
+        F.countDistinct("article_id").alias("n_articles"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) ---------
@@ -298,3 +327,19 @@ SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day,
        CAST(sum(CASE WHEN published_at IS NOT NULL AND ingested_at > published_at + INTERVAL 1 DAY
                      THEN copies ELSE 0 END) AS BIGINT) AS n_late
 FROM flagged GROUP BY ALL"""
+
+
+LANGUAGE_CONFUSION_SQL = f"""
+WITH rows AS (SELECT {S.NEWS_DOC_KEY} AS doc_key, lower(trim(feed_lang)) AS declared FROM news_articles
+              WHERE {S.present('headline')} AND feed_lang IS NOT NULL)
+SELECT r.declared, d.detected_language, count(*) AS n_rows
+FROM rows r JOIN ({S.detected_languages(S.DISTINCT_NEWS, 'doc_key', 'headline')}) d USING (doc_key)
+GROUP BY ALL"""
+
+AUTHOR_COUNTS_SQL = """
+WITH names AS (
+  SELECT article_id, upper(trim(category)) AS category,
+         unnest(regexp_split_to_array(regexp_replace(trim(authors), '^(?i)by\\s+', ''), ',\\s+|\\s+and\\s+|\\s+&\\s+')) AS author
+  FROM news_articles WHERE authors IS NOT NULL)
+SELECT trim(author) AS author, category, count(DISTINCT article_id) AS n_articles
+FROM names WHERE trim(author) <> '' GROUP BY ALL"""

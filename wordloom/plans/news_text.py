@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.missing import is_present
 from wordloom.functions.text import normalize_label, normalize_lang, term_tokens, treebank_tokens
+from wordloom.functions.time import utc_month
 from wordloom.operators import embeddings, lexicon, tagging, tfidf
 from wordloom.operators import morphology as morph
 from wordloom.operators.joins import lookup_join
-from wordloom.operators.language import detect_language
 from wordloom.operators.sentences import split_sentences
 from wordloom.plans import news as news_plans
 from wordloom.plans import posts as post_plans
@@ -51,7 +51,8 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` headline terms with the highest summed TF-IDF weight in each category."""
     docs = headline_documents(spark, tables_dir, ("category",))
-    counts = tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category"))
+    # Checkpointed: the vocabulary fit and the weighting both read the counts.
+    counts = tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category")).checkpoint(eager=True)
     n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
     model = tfidf.fit_vocabulary(counts, n_docs)
     weights = tfidf.tfidf_weights(counts, model, NEWS_KEY)
@@ -85,7 +86,7 @@ def news_sentiment_by_category_month(spark: SparkSession, tables_dir: str) -> Da
     label = lexicon.polarity_label("polarity")
     c = F.col("copies")
     return scored.groupBy(normalize_label("category").alias("category"),
-                          F.trunc("published_at", "month").alias("month")).agg(
+                          utc_month("published_at").alias("month")).agg(
         F.sum(c).alias("n_rows"),
         F.sum(F.when(label == "Positive", c).otherwise(0)).alias("n_positive"),
         F.sum(F.when(label == "Negative", c).otherwise(0)).alias("n_negative"),
@@ -199,12 +200,6 @@ def sentence_tagging_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("request_id", F.col("pos").cast("int"), "token", "tag", "tfidf"))
 
 
-def feed_language_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detected language per distinct key (used by streaming jobs and reports)."""
-    return detect_language(news_plans.news(spark, tables_dir), news_plans.news_language_model(spark, tables_dir),
-                           NEWS_KEY, "headline")
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) ---------
 
 _HEADLINE_DOCS = f"""

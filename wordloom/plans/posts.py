@@ -77,17 +77,21 @@ def post_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.documents(drop_incomplete(spark, tables_dir), KEY, "text", ("sentiment",))
 
 
+def post_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(post_id, term, n, copies), checkpointed once per session: the vocabulary fit and the weights share it."""
+    return fitted(spark, tables_dir, "post_term_counts",
+                  lambda: tfidf.term_counts(post_documents(spark, tables_dir), KEY, "text").checkpoint(eager=True))
+
+
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, term, n): unigram and bigram counts of every distinct complete post."""
-    return tfidf.term_counts(post_documents(spark, tables_dir), KEY, "text").select("post_id", "term", "n")
+    return post_term_counts(spark, tables_dir).select("post_id", "term", "n")
 
 
 def tfidf_model(spark: SparkSession, tables_dir: str) -> tfidf.TfidfModel:
     def fit():
-        docs = post_documents(spark, tables_dir)
-        counts = tfidf.term_counts(docs, KEY, "text")
         n_docs = drop_incomplete(spark, tables_dir).count()
-        return tfidf.fit_vocabulary(counts, n_docs)
+        return tfidf.fit_vocabulary(post_term_counts(spark, tables_dir), n_docs)
     return fitted(spark, tables_dir, "tfidf_model", fit)
 
 
@@ -107,9 +111,7 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _post_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = post_documents(spark, tables_dir)
-    counts = tfidf.term_counts(docs, KEY, "text")
-    return tfidf.tfidf_weights(counts, tfidf_model(spark, tables_dir), KEY)
+    return tfidf.tfidf_weights(post_term_counts(spark, tables_dir), tfidf_model(spark, tables_dir), KEY)
 
 
 def tfidf_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +168,7 @@ def sentiment_model(spark: SparkSession, tables_dir: str) -> SentimentArtifacts:
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: training rows and training rows predicted correctly by the fitted model."""
     clf = sentiment_model(spark, tables_dir).classifier
-    assigned = split_assignment(spark, tables_dir)
-    scored = clf.predict(assigned.where(F.col("copies") > F.col("test_copies")))
+    scored = _scored_posts(spark, tables_dir).where(F.col("copies") > F.col("test_copies"))
     w = F.col("copies") - F.col("test_copies")
     per = scored.groupBy("label").agg(F.sum(w).alias("n_train"),
                                       F.sum(F.when(F.col("predicted") == F.col("label"), w).otherwise(0)).alias("n_correct"))
@@ -182,8 +183,11 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clf = sentiment_model(spark, tables_dir).classifier
-    return clf.predict(split_assignment(spark, tables_dir))
+    """Every distinct complete post scored by the model, checkpointed once per session (six queries read it)."""
+    def score():
+        clf = sentiment_model(spark, tables_dir).classifier
+        return clf.predict(split_assignment(spark, tables_dir)).checkpoint(eager=True)
+    return fitted(spark, tables_dir, "scored_posts", score)
 
 
 def predict_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
