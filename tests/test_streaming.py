@@ -135,3 +135,25 @@ def test_category_day_volume_counts_late_rows(spark, tmp_path, news):
     assert got[("POLITICS", dt.date(2024, 1, 1))] == (6, 1)
     assert got[("WORLD", dt.date(2024, 1, 2))] == (1, 1)
     assert got[("WORLD", None)] == (1, 1)
+
+
+def test_hourly_watermark_drops_rows_behind_the_watermark(spark, tmp_path):
+    source = tmp_path / "feed"
+
+    def row(article, published, ingested):
+        # Made-up feed row with only the fields the hourly job reads.
+        return (article, "h", None, "world", None, None, None, "en", published, ingested)
+
+    batches = [
+        [row(1, ts(1, 10), ts(1, 11)), row(2, ts(1, 10), ts(1, 11)), row(3, ts(1, 11), ts(1, 12))],
+        [row(4, ts(3, 9), ts(3, 10)), row(5, ts(1, 10), ts(3, 10))],   # 5 is late but inside the one-day delay
+        [row(6, ts(1, 10), ts(4, 1)), row(7, ts(3, 9), ts(4, 1))],     # 6 is behind the watermark now
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, NEWS_ARTICLES).coalesce(1).write.parquet(str(source / f"part{i}"))
+        stream = spark.readStream.schema(NEWS_ARTICLES).option("recursiveFileLookup", True).parquet(str(source))
+        jobs.hourly_volume_watermarked(stream, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    got = {(r.category, r.hour_start): r.n_rows for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    assert got[("WORLD", ts(1, 10))] == 3
+    assert got[("WORLD", ts(1, 11))] == 1
+    assert ("WORLD", ts(3, 9)) not in got

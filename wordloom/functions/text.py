@@ -139,6 +139,20 @@ def char_ngrams(text: Column | str, max_chars: int = 10000) -> Column:
     return F.when(F.size(words) > 0, F.concat(ones, twos, threes)).otherwise(F.array().cast("array<string>"))
 
 
+def ngram_words(text: Column | str, max_chars: int = 10000) -> Column:
+    """The lower-cased words (runs of letters and combining marks) of the first ``max_chars`` characters."""
+    return F.regexp_extract_all(F.lower(F.substring(_col(text), 1, max_chars)), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
+def word_ngrams(word: Column | str) -> Column:
+    """Character 1-, 2- and 3-grams of one word padded with a space on both sides, lone space excluded."""
+    w = _col(word)
+    padded = F.concat(F.lit(" "), w, F.lit(" "))
+    return F.concat(F.regexp_extract_all(w, F.lit("(.)"), 1),
+                    F.regexp_extract_all(padded, F.lit("(?=(..))"), 1),
+                    F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
+
+
 # Treebank-style tokenization, as an ordered list of (pattern, replacement)
 # rewrites followed by a white-space split. Quotes become `` and '', most
 # punctuation is padded with spaces, commas and periods inside numbers stay,

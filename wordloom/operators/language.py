@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.missing import is_present
-from wordloom.functions.text import char_ngrams, normalize_lang
+from wordloom.functions.text import ngram_words, normalize_lang, word_ngrams
 from wordloom.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from wordloom.operators.partitioning import spread
+from wordloom.session import materialize
 
 UNKNOWN = "unknown"
 MAX_LANGUAGES = 10_000
@@ -58,12 +60,13 @@ def fit_language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str
     """Fit n-gram profiles from rows with a present text and a declared language.
 
     Every row counts, repeats included. The per-(lang, gram) counts are
-    checkpointed because they feed three aggregates.
+    written once because they feed three aggregates.
     """
-    training = docs.where(is_present(text_col) & F.col(lang_col).isNotNull())
-    grams = training.select(normalize_lang(lang_col).alias("lang"),
-                            F.explode(char_ngrams(text_col, max_chars)).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    training = spread(docs.where(is_present(text_col) & F.col(lang_col).isNotNull()))
+    words = training.select(normalize_lang(lang_col).alias("lang"),
+                            F.explode(ngram_words(text_col, max_chars)).alias("_word"))
+    grams = words.select("lang", F.explode(word_ngrams("_word")).alias("gram"))
+    counts = materialize(grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")), "language_gram_counts")
 
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).limit(MAX_LANGUAGES + 1).collect()
     if len(totals) > MAX_LANGUAGES:
@@ -84,29 +87,30 @@ def fit_language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str
 def gram_weights(profiles: DataFrame, unseen: dict[str, float]) -> DataFrame:
     """One row per known gram with, for each language, log_prob minus unseen (0 when that language lacks it).
 
-    Checkpointed: every detection job joins against it.
+    Materialised once: every detection job joins against it.
     """
     cols = [
         F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("log_prob") - F.lit(unseen[lang]))), F.lit(0.0))
         .alias(f"d{i}")
         for i, lang in enumerate(sorted(unseen))
     ]
-    return profiles.groupBy("gram").agg(*cols).checkpoint(eager=True)
+    return materialize(profiles.groupBy("gram").agg(*cols), "language_gram_weights")
 
 
 def score_languages(docs: DataFrame, model: LanguageProfiles, key_cols: list[str], text_col: str = "text",
                     max_chars: int = 10000, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(keys..., detected_language) for every row of ``docs`` (one row per key).
 
-    Texts that are missing or have no known gram are ``unknown``. Grams are
-    exploded with ``explode_outer`` and left-joined to the gram weights, so
-    every document reaches the single per-document aggregation and no join
-    back is needed.
+    Texts that are missing or have no known gram are ``unknown``. Words and
+    then their grams are exploded with ``explode_outer`` and left-joined to
+    the gram weights, so every document reaches the single per-document
+    aggregation and no join back is needed.
     """
     langs = model.languages
     weights = maybe_broadcast(model.weights, max_broadcast_rows)
-    gram_list = F.when(is_present(text_col), char_ngrams(text_col, max_chars))
-    grams = docs.select(*key_cols, F.explode_outer(gram_list).alias("gram"))
+    word_list = F.when(is_present(text_col), ngram_words(text_col, max_chars))
+    words = docs.select(*key_cols, F.explode_outer(word_list).alias("_word"))
+    grams = words.select(*key_cols, F.explode_outer(word_ngrams("_word")).alias("gram"))
     hits = grams.join(weights, "gram", "left")
     sums = hits.groupBy(*key_cols).agg(
         F.count("d0").alias("_known"),

@@ -16,6 +16,7 @@ from wordloom.functions.text import normalize_label, normalize_lang, strip_ascii
 from wordloom.functions.time import utc_date
 from wordloom.operators import language as lang_ops
 from wordloom.operators import profile as prof
+from wordloom.operators.partitioning import spread
 from wordloom.operators.sentences import split_sentences as split_sentences_op
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import NEWS_KEY, fitted, write_and_read
@@ -183,8 +184,8 @@ def news_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_headline_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of headline word count per category."""
-    rows = news(spark, tables_dir).select(normalize_label("category").alias("category"),
-                                          prof.word_count("headline").alias("word_count"))
+    rows = spread(news(spark, tables_dir)).select(normalize_label("category").alias("category"),
+                                                  prof.word_count("headline").alias("word_count"))
     q = F.percentile_approx("word_count", [0.5, 0.9], accuracy)
     return (rows.where(F.col("word_count").isNotNull()).groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
@@ -194,7 +195,7 @@ def approx_headline_length_quantiles(spark: SparkSession, tables_dir: str, accur
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per declared feed language: headline count and the approximate number of distinct terms."""
-    rows = news(spark, tables_dir).where(is_present("headline"))
+    rows = spread(news(spark, tables_dir).where(is_present("headline")))
     per_doc = rows.groupBy(normalize_lang("feed_lang").alias("feed_lang")).agg(F.count(F.lit(1)).alias("n_docs"))
     terms = (rows.select(normalize_lang("feed_lang").alias("feed_lang"), F.explode(term_tokens("headline")).alias("t"))
              .groupBy("feed_lang").agg(F.approx_count_distinct("t", rsd).alias("approx_terms")))
@@ -209,7 +210,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     hence within any approximation bound) at the cost of one shuffle of
     partial counts; the top-k is a distributed take-ordered.
     """
-    rows = news(spark, tables_dir).where(is_present("headline"))
+    rows = spread(news(spark, tables_dir).where(is_present("headline")))
     counts = rows.select(F.explode(term_tokens("headline")).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.desc("approx_count"), "term").limit(k)

@@ -17,11 +17,13 @@ from wordloom.functions.time import utc_month
 from wordloom.operators import embeddings, lexicon, tagging, tfidf
 from wordloom.operators import morphology as morph
 from wordloom.operators.joins import lookup_join
+from wordloom.operators.partitioning import spread
 from wordloom.operators.sentences import split_sentences
 from wordloom.plans import news as news_plans
 from wordloom.plans import posts as post_plans
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import NEWS_KEY, fitted
+from wordloom.session import materialize
 from wordloom.sources.tables import read_table
 
 
@@ -51,8 +53,9 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` headline terms with the highest summed TF-IDF weight in each category."""
     docs = headline_documents(spark, tables_dir, ("category",))
-    # Checkpointed: the vocabulary fit and the weighting both read the counts.
-    counts = tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category")).checkpoint(eager=True)
+    # Written once: the vocabulary fit and the weighting both read the counts.
+    counts = materialize(tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category")),
+                         "headline_term_counts")
     n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
     model = tfidf.fit_vocabulary(counts, n_docs)
     weights = tfidf.tfidf_weights(counts, model, NEWS_KEY)
@@ -154,7 +157,7 @@ def lemmatize_news_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_vectors_model(spark: SparkSession, tables_dir: str):
     def fit():
-        rows = news_plans.news(spark, tables_dir).where(is_present("headline"))
+        rows = spread(news_plans.news(spark, tables_dir).where(is_present("headline")))
         sentences = rows.select(treebank_tokens(F.lower("headline")).alias("tokens"))
         return embeddings.train_word_vectors(sentences)
     return fitted(spark, tables_dir, "headline_word_vectors", fit)

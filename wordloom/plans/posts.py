@@ -17,7 +17,7 @@ from wordloom.functions.missing import is_missing, is_present
 from wordloom.operators import classify, lexicon, metrics, split, tfidf
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import fitted
-from wordloom.session import scratch_path
+from wordloom.session import materialize, scratch_path
 from wordloom.sources.tables import read_table
 
 KEY = ["post_id"]
@@ -78,9 +78,10 @@ def post_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(post_id, term, n, copies), checkpointed once per session: the vocabulary fit and the weights share it."""
+    """(post_id, term, n, copies), written once per session: the vocabulary fit and the weights share it."""
     return fitted(spark, tables_dir, "post_term_counts",
-                  lambda: tfidf.term_counts(post_documents(spark, tables_dir), KEY, "text").checkpoint(eager=True))
+                  lambda: materialize(tfidf.term_counts(post_documents(spark, tables_dir), KEY, "text"),
+                                      "post_term_counts"))
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,13 +131,13 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_assignment(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """(post_id, text, label, copies, test_copies) per distinct complete post, checkpointed."""
+    """(post_id, text, label, copies, test_copies) per distinct complete post, written once per session."""
     def build():
         names = class_names(spark, tables_dir)
         docs = post_documents(spark, tables_dir).withColumn("label", classify.label_of(names, "sentiment"))
         assigned = split.assign_split(docs.select("post_id", "label", "copies"), "post_id", seed=seed)
-        return (docs.select("post_id", "text").join(assigned, "post_id")
-                .select("post_id", "text", "label", "copies", "test_copies").checkpoint(eager=True))
+        return materialize(docs.select("post_id", "text").join(assigned, "post_id")
+                           .select("post_id", "text", "label", "copies", "test_copies"), "split_assignment")
     return fitted(spark, tables_dir, f"split_assignment_{seed}", build)
 
 
@@ -183,10 +184,10 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct complete post scored by the model, checkpointed once per session (six queries read it)."""
+    """Every distinct complete post scored by the model, written once per session (six queries read it)."""
     def score():
         clf = sentiment_model(spark, tables_dir).classifier
-        return clf.predict(split_assignment(spark, tables_dir)).checkpoint(eager=True)
+        return materialize(clf.predict(split_assignment(spark, tables_dir)), "scored_posts")
     return fitted(spark, tables_dir, "scored_posts", score)
 
 
