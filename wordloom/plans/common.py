@@ -1,4 +1,4 @@
-"""Shared plumbing for the ready-made queries: fitted-model reuse and table output."""
+"""Shared plumbing for the ready-made queries: reuse of fitted models within a session."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ import threading
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wordloom.session import scratch_path
+from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
 _fitted: dict[tuple, Any] = {}
@@ -26,10 +24,3 @@ def fitted(spark: SparkSession, tables_dir: str, name: str, fit: Callable[[], An
     with _lock:
         _fitted.setdefault(key, value)
         return _fitted[key]
-
-
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder and read it back (cuts lineage)."""
-    target = path or scratch_path(spark, name)
-    df.write.parquet(target)
-    return spark.read.parquet(target)

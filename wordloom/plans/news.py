@@ -19,7 +19,8 @@ from wordloom.operators import profile as prof
 from wordloom.operators.partitioning import spread
 from wordloom.operators.sentences import split_sentences as split_sentences_op
 from wordloom.plans import sql_fragments as S
-from wordloom.plans.common import NEWS_KEY, fitted, write_and_read
+from wordloom.plans.common import NEWS_KEY, fitted
+from wordloom.session import materialize
 from wordloom.sources.tables import read_table
 
 
@@ -51,9 +52,8 @@ def profiled_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def news_profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile every headline and write the profiled table; returns the written table."""
-    profiled = fitted(spark, tables_dir, "news_profile_corpus",
-                      lambda: write_and_read(spark, profiled_news(spark, tables_dir), "news_profile_corpus"))
-    return profiled
+    return fitted(spark, tables_dir, "news_profile_corpus",
+                  lambda: materialize(profiled_news(spark, tables_dir), "news_profile_corpus"))
 
 
 def news_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
