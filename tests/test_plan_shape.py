@@ -51,5 +51,5 @@ def test_missing_value_filters_reach_the_scan(spark, sf001):
         plan = plan_of(posts.drop_incomplete(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(text\)", plan)
-    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(sentiment\)", plan)
+    pushed = re.findall(r"PushedFilters: (.*?), ReadSchema", plan)
+    assert any("IsNotNull(text)" in p and "IsNotNull(sentiment)" in p for p in pushed)
