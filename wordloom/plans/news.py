@@ -50,8 +50,15 @@ def profiled_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_corpus(news(spark, tables_dir), news_language_model(spark, tables_dir), NEWS_KEY, "headline")
 
 
-def news_profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile every headline and write the profiled table; returns the written table."""
+def news_profile_corpus(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Profile every headline and write the profiled table; returns the written table.
+
+    Without ``output_path`` the table goes to a fresh folder under the
+    checkpoint folder and is reused by the summaries of the same session.
+    """
+    if output_path is not None:
+        profiled_news(spark, tables_dir).write.parquet(output_path)
+        return spark.read.parquet(output_path)
     return fitted(spark, tables_dir, "news_profile_corpus",
                   lambda: materialize(profiled_news(spark, tables_dir), "news_profile_corpus"))
 
