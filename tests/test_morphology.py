@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.functions import stemmers
 from wordloom.operators import morphology as morph
@@ -78,3 +79,16 @@ def test_lemmas(spark):
     assert got == {("cats", "n"): "cat", ("geese", "n"): "goose", ("baked", "v"): "bak", ("running", "v"): "run",
                    ("better", "a"): "good", ("Cats", "n"): "Cats", ("boxes", "n"): "box", ("zzz", "r"): "zzz",
                    ("cat", "n"): "cat"}
+
+
+def test_jvm_snowball_matches_python_helper(spark, sf01):
+    from wordloom.functions.snowball import with_german_stem
+    from wordloom.functions.text import whitespace_pieces
+
+    lines = spark.read.parquet(f"{sf01}/stem_requests.parquet")
+    words = lines.select(F.explode(whitespace_pieces("line")).alias("word")).distinct()
+    extra = spark.createDataFrame([(w,) for w in ["auyue", "ayuo", "aua", "kenntnissen", "Ärztinnen", "ewigkeit",
+                                                  "bedeutend", "gegenständlich", "lautest", "", "ß"]], "word string")
+    rows = with_german_stem(words.unionByName(extra), "word", "stem").collect()
+    assert len(rows) > 100
+    assert all(r.stem == stemmers.german_stem(r.word) for r in rows)

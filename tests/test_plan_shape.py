@@ -28,10 +28,14 @@ def test_text_work_stays_in_the_jvm(spark, sf001, query):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_stemming_runs_python_once_per_distinct_word(spark, sf001):
+def test_german_stems_stay_in_the_jvm(spark, sf001):
     plan = plan_of(console.german_stem_console(spark, sf001))
-    python_nodes = plan.count("ArrowEvalPython")
-    assert python_nodes == 1
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_other_stemmers_run_python_once_per_distinct_word(spark, sf001):
+    plan = plan_of(console.stem_vocabulary_porter(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
     # The UDF sits above the aggregation that makes the vocabulary distinct.
     udf_at = plan.index("ArrowEvalPython")
     assert "HashAggregate" in plan[udf_at:]

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions.snowball import with_german_stem
 from wordloom.functions.stemmers import stem_column
 from wordloom.functions.text import whitespace_pieces
 from wordloom.operators.joins import lookup_join, maybe_broadcast
@@ -41,8 +42,14 @@ def whitespace_tokens(lines: DataFrame, key_cols: list[str], line_col: str, keep
 
 def stem_vocabulary(words: DataFrame, word_col: str = "word", algorithm: str = "snowball",
                     stem_col: str = "stem") -> DataFrame:
-    """(word, stem) for each distinct word."""
+    """(word, stem) for each distinct word.
+
+    German Snowball runs as column expressions in the JVM; Porter and
+    Lancaster run in an Arrow-batched pandas UDF, once per distinct word.
+    """
     vocab = words.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull()).distinct()
+    if algorithm in ("snowball", "german"):
+        return with_german_stem(vocab, "word", stem_col)
     return vocab.select("word", stem_column("word", algorithm).alias(stem_col))
 
 

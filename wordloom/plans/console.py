@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.snowball import with_german_stem
 from wordloom.functions.stemmers import stem_column
 from wordloom.functions.text import whitespace_pieces
 from wordloom.functions.time import utc_month
@@ -66,11 +67,11 @@ def stemmer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct console word with its Snowball, Porter and Lancaster stems and occurrence count."""
     counts = (console_words(spark, tables_dir).groupBy(F.col("token").alias("word"))
               .agg(F.count(F.lit(1)).alias("n_occurrences")))
-    return counts.select("word",
-                         stem_column("word", "snowball").alias("snowball"),
-                         stem_column("word", "porter").alias("porter"),
-                         stem_column("word", "lancaster").alias("lancaster"),
-                         "n_occurrences")
+    stemmed = with_german_stem(counts, "word", "snowball")
+    return stemmed.select("word", "snowball",
+                          stem_column("word", "porter").alias("porter"),
+                          stem_column("word", "lancaster").alias("lancaster"),
+                          "n_occurrences")
 
 
 def approx_distinct_stems(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
