@@ -56,8 +56,9 @@ def polarity_scores(docs: DataFrame, polarity_lexicon: DataFrame, modifier_words
     1.25 when ``!`` follows; then clamped to [-1, 1]. The document score is
     the mean over hits, 0.0 without hits.
     """
-    t = polarity_tokens(text_col)
-    zipped = docs.where(is_present(text_col)).select(*key_cols, F.inline(F.arrays_zip(
+    tokens = docs.where(is_present(text_col)).select(*key_cols, polarity_tokens(text_col).alias("_t"))
+    t = F.col("_t")
+    zipped = tokens.select(*key_cols, F.inline(F.arrays_zip(
         t.alias("tok"), _shift(t, 1).alias("prev1"), _shift(t, 2).alias("prev2"), _next(t).alias("next1"))))
     hits_lex = maybe_broadcast(polarity_lexicon.where(~F.col("is_modifier"))
                                .select(F.col("word").alias("tok"), "polarity"))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordloom.functions.text import bigrams as bigrams_of
 from wordloom.functions.text import term_tokens, unigrams_and_bigrams
 
 
@@ -43,8 +44,14 @@ def documents(df: DataFrame, key_cols: list[str], text_col: str, extra_cols: tup
 
 def term_counts(docs: DataFrame, key_cols: list[str], text_col: str, bigrams: bool = True,
                 carry: tuple[str, ...] = ("copies",)) -> DataFrame:
-    """(keys..., term, n, carried columns...): occurrences of each term in each document."""
-    exploded = docs.select(*key_cols, *carry, F.explode(document_terms(text_col, bigrams)).alias("term"))
+    """(keys..., term, n, carried columns...): occurrences of each term in each document.
+
+    Tokens are computed in their own projection, so the bigram expressions
+    that read them several times do not re-run the tokenizer.
+    """
+    tokens = docs.select(*key_cols, *carry, term_tokens(text_col).alias("_tokens"))
+    terms = F.concat(F.col("_tokens"), bigrams_of(F.col("_tokens"))) if bigrams else F.col("_tokens")
+    exploded = tokens.select(*key_cols, *carry, F.explode(terms).alias("term"))
     return exploded.groupBy(*key_cols, "term").agg(
         F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in carry])
 
