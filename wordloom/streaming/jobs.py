@@ -23,7 +23,7 @@ from wordloom.functions.text import normalize_label
 from wordloom.functions.time import utc_date
 from wordloom.operators.language import LanguageProfiles
 from wordloom.operators.profile import profile_corpus
-from wordloom.streaming.commit import CommitLog, _fs_path
+from wordloom.streaming.commit import CommitLog, fs_path
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))
     return reader.parquet(path)
