@@ -50,16 +50,28 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.tfidf_weights(counts, model, NEWS_KEY).select(*NEWS_KEY, "term", "tfidf")
 
 
+def headline_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(article_id, ingested_at, term, tfidf, category, copies) with a vocabulary fitted on the headlines.
+
+    Documents are the rows with a present headline, repeats included; the
+    vocabulary is fitted as for the posts (unigrams and bigrams,
+    5 <= df <= 0.7 n, 5,000 most frequent). Fitted once per session.
+    """
+    def fit():
+        docs = headline_documents(spark, tables_dir, ("category",))
+        # Written once: the vocabulary fit and the weighting both read the counts.
+        counts = materialize(tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category")),
+                             "headline_term_counts")
+        n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
+        model = tfidf.fit_vocabulary(counts, n_docs)
+        weights = tfidf.tfidf_weights(counts, model, NEWS_KEY)
+        return weights.join(counts.select(*NEWS_KEY, "term", "category", "copies"), [*NEWS_KEY, "term"])
+    return fitted(spark, tables_dir, "headline_weights", fit)
+
+
 def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` headline terms with the highest summed TF-IDF weight in each category."""
-    docs = headline_documents(spark, tables_dir, ("category",))
-    # Written once: the vocabulary fit and the weighting both read the counts.
-    counts = materialize(tfidf.term_counts(docs, NEWS_KEY, "headline", carry=("copies", "category")),
-                         "headline_term_counts")
-    n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
-    model = tfidf.fit_vocabulary(counts, n_docs)
-    weights = tfidf.tfidf_weights(counts, model, NEWS_KEY)
-    weighted = weights.join(docs.select(*NEWS_KEY, "category", "copies"), NEWS_KEY)
+    weighted = headline_weights(spark, tables_dir)
     scores = weighted.groupBy(normalize_label("category").alias("category"), "term").agg(
         F.sum(F.col("tfidf") * F.col("copies")).alias("score"))
     # Scores that are equal up to rounding noise tie, and ties go to the smaller term.
@@ -68,6 +80,31 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) ->
             .select("category", "rank", "term", "score"))
 
 
+def keyword_tfidf_agreement(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How well each item's keywords cover its ``k`` most salient headline terms.
+
+    For every distinct news item version with a present headline and a
+    keyword list: its top ``k`` vocabulary terms by TF-IDF weight (ties by
+    term), the number of distinct lower-cased keywords, and how many of the
+    top terms are keywords. Bigram terms can only match a keyword that is
+    the same two words.
+    """
+    weights = headline_weights(spark, tables_dir)
+    rank = F.row_number().over(Window.partitionBy(*NEWS_KEY).orderBy(F.desc(F.round("tfidf", 9)), F.asc("term")))
+    top = weights.select(*NEWS_KEY, "term", rank.alias("rank")).where(F.col("rank") <= k)
+    items = (news_plans.news(spark, tables_dir).where(is_present("headline") & F.col("keywords").isNotNull())
+             .select(*NEWS_KEY, F.array_distinct(F.transform("keywords", lambda w: F.lower(w))).alias("kw"))
+             .dropDuplicates(NEWS_KEY))
+    per_item = top.groupBy(*NEWS_KEY).agg(F.collect_list("term").alias("top_terms"))
+    joined = items.join(per_item, NEWS_KEY, "left").withColumn(
+        "top_terms", F.coalesce("top_terms", F.array().cast("array<string>")))
+    overlap = F.size(F.array_intersect("top_terms", F.filter("kw", lambda w: w.isNotNull())))
+    return joined.select(*NEWS_KEY,
+                         F.size(F.filter("kw", lambda w: w.isNotNull())).alias("n_keywords"),
+                         F.size("top_terms").alias("n_top_terms"),
+                         overlap.alias("n_overlap"))
+
+
 # Sentiment on headlines --------------------------------------------------------
 
 
@@ -227,8 +264,9 @@ raw AS (SELECT c.doc_key, c.term, c.n * v.idf AS w FROM counts c JOIN ({S.POST_V
 SELECT d.article_id, d.ingested_at, r.term, r.w / sqrt(sum(r.w * r.w) OVER (PARTITION BY doc_key)) AS tfidf
 FROM raw r JOIN docs d USING (doc_key)"""
 
-CATEGORY_TOP_TERMS_SQL = f"""
-WITH docs AS ({_HEADLINE_DOCS}),
+# CTEs ending in ``weights`` (doc_key, term, tfidf) for the headline vocabulary.
+_HEADLINE_WEIGHT_CTES = f"""
+docs AS ({_HEADLINE_DOCS}),
 counts AS (SELECT doc_key, term, count(*) AS n FROM ({S.term_rows('SELECT * FROM docs', 'doc_key', 'headline')})
            GROUP BY ALL),
 n AS (SELECT sum(copies) AS n FROM docs),
@@ -237,12 +275,28 @@ stats AS (SELECT term, sum(copies) AS df, sum(c.n * copies) AS total FROM counts
 vocab AS (SELECT term, ln((1.0 + n.n) / (1.0 + df)) + 1 AS idf FROM stats, n
           WHERE df >= 5 AND df <= 0.7 * n.n ORDER BY total DESC, term LIMIT 5000),
 raw AS (SELECT c.doc_key, c.term, c.n * v.idf AS w FROM counts c JOIN vocab v USING (term)),
-weights AS (SELECT doc_key, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_key)) AS tfidf FROM raw),
+weights AS (SELECT doc_key, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_key)) AS tfidf FROM raw)"""
+
+CATEGORY_TOP_TERMS_SQL = f"""
+WITH {_HEADLINE_WEIGHT_CTES},
 scores AS (SELECT d.category, w.term, sum(w.tfidf * d.copies) AS score FROM weights w JOIN docs d USING (doc_key)
            GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, term) AS rank FROM scores)
 SELECT category, CAST(rank AS INTEGER) AS rank, term, score FROM ranked WHERE rank <= 10"""
 
+KEYWORD_AGREEMENT_SQL = f"""
+WITH {_HEADLINE_WEIGHT_CTES},
+top AS (SELECT doc_key, term FROM (
+          SELECT doc_key, term, row_number() OVER (PARTITION BY doc_key ORDER BY round(tfidf, 9) DESC, term) AS rank
+          FROM weights) WHERE rank <= 5),
+items AS (SELECT DISTINCT {S.NEWS_DOC_KEY} AS doc_key, article_id, ingested_at,
+                 list_distinct(list_transform(keywords, lambda w: {S.lower_full('w')})) AS kw
+          FROM news_articles WHERE {S.present('headline')} AND keywords IS NOT NULL)
+SELECT i.article_id, i.ingested_at, CAST(len(i.kw) AS INTEGER) AS n_keywords,
+       CAST(count(t.term) AS INTEGER) AS n_top_terms,
+       CAST(count(t.term) FILTER (WHERE list_contains(i.kw, t.term)) AS INTEGER) AS n_overlap
+FROM items i LEFT JOIN top t USING (doc_key) GROUP BY i.article_id, i.ingested_at, i.kw"""
+
 CATEGORY_MONTH_TONE_SQL = f"""
 WITH docs AS ({_HEADLINE_DOCS}),
 pol AS ({S.polarity_sql('SELECT doc_key, headline FROM docs', 'doc_key', 'headline')}),
