@@ -99,13 +99,18 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 5, max_df: floa
                       total=tuple(int(r["total"]) for r in ordered), n_docs=int(n_docs))
 
 
-def tfidf_weights(counts: DataFrame, model: TfidfModel, key_cols: list[str]) -> DataFrame:
-    """(keys..., term, index, tfidf) for vocabulary terms; out-of-vocabulary terms drop before normalising."""
+def tfidf_weights(counts: DataFrame, model: TfidfModel, key_cols: list[str],
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """(keys..., term, index, tfidf, carried columns...) for vocabulary terms.
+
+    Out-of-vocabulary terms drop before normalising. The vocabulary is capped
+    at ``max_features`` terms, so broadcasting it is always safe.
+    """
     spark = counts.sparkSession
     vocab = F.broadcast(model.vocabulary(spark).select("term", "index", "idf"))
     raw = counts.join(vocab, "term").withColumn("_raw", F.col("n") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*key_cols)))
-    return raw.select(*key_cols, "term", "index", (F.col("_raw") / norm).alias("tfidf"))
+    return raw.select(*key_cols, "term", "index", (F.col("_raw") / norm).alias("tfidf"), *carry)
 
 
 def sparse_arrays(weights: DataFrame, docs: DataFrame, key_cols: list[str]) -> DataFrame:

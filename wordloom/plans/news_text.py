@@ -64,8 +64,7 @@ def headline_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "headline_term_counts")
         n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
         model = tfidf.fit_vocabulary(counts, n_docs)
-        weights = tfidf.tfidf_weights(counts, model, NEWS_KEY)
-        return weights.join(counts.select(*NEWS_KEY, "term", "category", "copies"), [*NEWS_KEY, "term"])
+        return tfidf.tfidf_weights(counts, model, NEWS_KEY, carry=("category", "copies"))
     return fitted(spark, tables_dir, "headline_weights", fit)
 
 
