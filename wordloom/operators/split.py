@@ -24,6 +24,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import maybe_broadcast
+
 # Target number of distinct documents per (class, bucket) window.
 DOCS_PER_BUCKET = 100_000
 MAX_CLASSES = 10_000
@@ -76,7 +78,8 @@ def assign_split(docs: DataFrame, key_col: str, label_col: str = "label", copies
             F.lit(0)).alias("_start"))
     within = Window.partitionBy(label_col, "_b").orderBy("_h", key_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.withColumn("_before", F.coalesce(F.sum(copies_col).over(within), F.lit(0)))
-    placed = offsets.join(F.broadcast(bucket_start), [label_col, "_b"])
+    # classes x buckets rows: small for a handful of classes, but checked like any lookup.
+    placed = offsets.join(maybe_broadcast(bucket_start), [label_col, "_b"])
     remaining = test_quota - F.col("_start") - F.col("_before")
     test_copies = F.least(F.col(copies_col), F.greatest(remaining, F.lit(0)))
     return placed.select(key_col, label_col, copies_col, test_copies.cast("bigint").alias("test_copies"))
