@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 # separator (\p{Z}, which covers no-break and ideographic spaces), and the
 # control characters U+000B, U+001C..U+001F and U+0085.
 WHITESPACE_CLASS = r"\s\p{Z}\x0B\x1C-\x1F\x85"
-WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
 NON_WHITESPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
 BLANK = f"^[{WHITESPACE_CLASS}]*$"
 
