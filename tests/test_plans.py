@@ -156,3 +156,21 @@ def test_word_vectors_cover_every_token(spark, odd):
     tokens = news_text.token_vectors(spark, odd)
     assert tokens.where(F.col("vector").isNull()).count() == 0
     assert vectors.where(F.size("vector") != 10).count() == 0
+
+
+def test_open_output_queries_cover_every_token(spark, odd):
+    tokens = news.word_tokens(spark, odd)
+    assert tokens.where((F.col("token") == "") | F.col("token").isNull()).count() == 0
+    lower = news.lowercase_tokens(spark, odd)
+    assert lower.where(F.col("token").rlike(r"\p{Lu}")).count() == 0
+    tagged = news_text.pos_tag_corpus(spark, odd)
+    assert tagged.count() == tokens.count()
+    assert tagged.where(F.col("tag").isNull() | (F.col("tag") == "")).count() == 0
+    lemmas = news_text.lemmatize_news_tokens(spark, odd)
+    assert lemmas.where(F.col("lemma").isNull() | ~F.col("word_class").isin("n", "v", "a", "r")).count() == 0
+    lines = news_text.sentence_tagging_tfidf(spark, odd)
+    assert lines.where(F.col("tag").isNull()).count() == 0
+    assert lines.where(F.col("tfidf").isNotNull() & ((F.col("tfidf") <= 0) | (F.col("tfidf") > 1))).count() == 0
+    vectors = news_text.sentence_word_vectors(spark, odd)
+    assert vectors.where(F.col("vector").isNull()).count() == 0
+    assert vectors.where(F.size("vector") != 10).count() == 0

@@ -221,7 +221,10 @@ def sentence_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = [*NEWS_KEY, "sentence_index"]
     tokens = sentences.select(*keys, F.posexplode(treebank_tokens("sentence")).alias("pos", "token"))
     tagged = tagging.pos_tag(tokens, read_table(spark, tables_dir, "tag_lexicon"), keys)
-    model = embeddings.train_word_vectors(sentences.select(treebank_tokens(F.lower("sentence")).alias("tokens")))
+    # Train on the lower-cased forms of exactly the tokens that are tagged, so every token has a vector
+    # (tokenizing the lower-cased sentence can split differently, since some rules look at capitals).
+    lowered = F.transform(treebank_tokens("sentence"), lambda t: F.lower(t))
+    model = embeddings.train_word_vectors(sentences.select(lowered.alias("tokens")))
     vectors = embeddings.word_vectors(model).withColumnRenamed("word", "word_lower")
     out = lookup_join(tagged.withColumn("word_lower", F.lower("token")), vectors, "word_lower", "left")
     return out.select(*keys, F.col("pos").cast("int"), "token", "tag", "vector")
