@@ -1,0 +1,161 @@
+"""Porter (1980) stemming, with the common extensions, as Spark column expressions.
+
+The algorithm's conditions are all about the consonant/vowel pattern of the
+word. ``_cv`` builds that pattern as a string of ``C`` and ``V`` (a ``y`` is a
+vowel after a consonant, a consonant at the start or after a vowel), left to
+right with ``aggregate``; the pattern of a prefix is the prefix of the
+pattern. The measure m is the number of ``V+C+`` runs. Each step is a
+first-match ``when`` chain, and each intermediate word is bound once to a
+lambda variable so the expression stays linear in size.
+
+It gives exactly the stems of ``wordloom.functions.stemmers.porter_stem``
+without Python on the executors. The lambdas run interpreted, so where
+Python workers are available the Arrow UDF in ``stemmers`` is faster and is
+what the stem jobs use.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wordloom.functions.stemmers import PORTER_IRREGULAR
+
+STEP2 = (
+    ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
+    ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"), ("ization", "ize"),
+    ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"),
+    ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"), ("fulli", "ful"), ("logi", "log"),
+)
+STEP3 = (("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"), ("ful", ""), ("ness", ""))
+STEP4 = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou", "ism", "ate",
+         "iti", "ous", "ive", "ize")
+
+
+def _let(value: Column, body) -> Column:
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _cv(w: Column) -> Column:
+    """C/V pattern of ``w``: aeiou are vowels, y is a vowel only after a consonant, all else consonants."""
+    def step(acc, i):
+        ch = F.substring(w, i, 1)
+        prev = F.substring(acc, i - 1, 1)
+        y_class = F.when((i == 1) | (prev == "V"), F.lit("C")).otherwise(F.lit("V"))
+        cls = F.when(ch.isin("a", "e", "i", "o", "u"), F.lit("V")).when(ch == "y", y_class).otherwise(F.lit("C"))
+        return F.concat(acc, cls)
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))), F.lit(""),
+                       lambda acc, i: F.when(i <= F.length(w), step(acc, i)).otherwise(acc))
+
+
+def _prefix(cv: Column, n) -> Column:
+    return F.substring(cv, F.lit(1), n)
+
+
+def _measure(cv_prefix: Column) -> Column:
+    return F.size(F.regexp_extract_all(cv_prefix, F.lit("V+C+"), 0))
+
+
+def _has_vowel(cv_prefix: Column) -> Column:
+    return F.instr(cv_prefix, "V") > 0
+
+
+def _drop(w: Column, n) -> Column:
+    return F.substring(w, F.lit(1), F.length(w) - n)
+
+
+def _cvc(w: Column, cv: Column) -> Column:
+    """Ends consonant-vowel-consonant, the last not w, x or y (or is a two-letter vowel-consonant word)."""
+    last = F.substring(w, F.length(w), 1)
+    return ((F.length(w) >= 3) & cv.endswith("CVC") & ~last.isin("w", "x", "y")) | \
+        ((F.length(w) == 2) & (cv == "VC"))
+
+
+def _step1a(w: Column) -> Column:
+    return (F.when(w.endswith("sses"), _drop(w, 2))
+            .when(w.endswith("ies") | w.endswith("ied"),
+                  F.concat(_drop(w, 3), F.when(F.length(w) == 4, F.lit("ie")).otherwise(F.lit("i"))))
+            .when(w.endswith("ss"), w)
+            .when(w.endswith("s"), _drop(w, 1))
+            .otherwise(w))
+
+
+def _step1b(w: Column, cv: Column) -> Column:
+    def finish(stem: Column, stem_cv: Column) -> Column:
+        last = F.substring(stem, F.length(stem), 1)
+        double = (F.length(stem) >= 2) & (last == F.substring(stem, F.length(stem) - 1, 1)) & stem_cv.endswith("C")
+        return (F.when(stem.endswith("at") | stem.endswith("bl") | stem.endswith("iz"), F.concat(stem, F.lit("e")))
+                .when(double, F.when(last.isin("l", "s", "z"), stem).otherwise(_drop(stem, 1)))
+                .when((_measure(stem_cv) == 1) & _cvc(stem, stem_cv), F.concat(stem, F.lit("e")))
+                .otherwise(stem))
+
+    n = F.length(w)
+    return (F.when(w.endswith("eed"), F.when(_measure(_prefix(cv, n - 3)) > 0, _drop(w, 1)).otherwise(w))
+            .when(w.endswith("ed") & _has_vowel(_prefix(cv, n - 2)), finish(_drop(w, 2), _prefix(cv, n - 2)))
+            .when(w.endswith("ing") & _has_vowel(_prefix(cv, n - 3)), finish(_drop(w, 3), _prefix(cv, n - 3)))
+            .otherwise(w))
+
+
+def _step1c(w: Column, cv: Column) -> Column:
+    second_last = F.substring(cv, F.length(w) - 1, 1)
+    return F.when(w.endswith("y") & (F.length(w) > 2) & (second_last == "C"),
+                  F.concat(_drop(w, 1), F.lit("i"))).otherwise(w)
+
+
+def _rules(w: Column, cv: Column, rules, min_measure: int) -> Column:
+    """First rule whose suffix matches; applied when the stem's measure exceeds ``min_measure``."""
+    chain = None
+    for suffix, replacement in rules:
+        stem_len = F.length(w) - len(suffix)
+        applied = F.when(_measure(_prefix(cv, stem_len)) > min_measure,
+                         F.concat(_drop(w, len(suffix)), F.lit(replacement))).otherwise(w)
+        chain = (F.when(w.endswith(suffix), applied) if chain is None
+                 else chain.when(w.endswith(suffix), applied))
+    return chain.otherwise(w)
+
+
+def _step4(w: Column, cv: Column) -> Column:
+    chain = None
+    for suffix in STEP4:
+        stem = _drop(w, len(suffix))
+        ok = _measure(_prefix(cv, F.length(w) - len(suffix))) > 1
+        if suffix == "ion":
+            ok = ok & (stem.endswith("s") | stem.endswith("t"))
+        applied = F.when(ok, stem).otherwise(w)
+        chain = F.when(w.endswith(suffix), applied) if chain is None else chain.when(w.endswith(suffix), applied)
+    return chain.otherwise(w)
+
+
+def _step5(w: Column, cv: Column) -> Column:
+    stem_cv = _prefix(cv, F.length(w) - 1)
+    m = _measure(stem_cv)
+    step5a = F.when(w.endswith("e") & ((m > 1) | ((m == 1) & ~_cvc(_drop(w, 1), stem_cv))), _drop(w, 1)).otherwise(w)
+    return _let(step5a, lambda v: _let(_cv(v), lambda v_cv: F.when(
+        v.endswith("ll") & (_measure(_prefix(v_cv, F.length(v) - 1)) > 1), _drop(v, 1)).otherwise(v)))
+
+
+def _chain(w: Column, steps) -> Column:
+    """Apply ``steps`` in order; each gets the current word and its C/V pattern, both bound once."""
+    if not steps:
+        return w
+    first, rest = steps[0], steps[1:]
+    return _let(_cv(w), lambda cv: _let(first(w, cv), lambda nxt: _chain(nxt, rest)))
+
+
+STEPS = (
+    _step1b,
+    _step1c,
+    lambda w, cv: _rules(w, cv, STEP2, 0),
+    lambda w, cv: _rules(w, cv, STEP3, 0),
+    _step4,
+    _step5,
+)
+
+
+def porter_stem(word: Column | str) -> Column:
+    """Porter stem of a word column as one JVM expression (null for a null word)."""
+    lowered = F.lower(F.col(word) if isinstance(word, str) else word)
+    irregular = F.element_at(F.create_map(*[F.lit(x) for kv in PORTER_IRREGULAR.items() for x in kv]), lowered)
+    return (F.when(irregular.isNotNull(), irregular)
+            .when(F.length(lowered) <= 2, lowered)
+            .otherwise(_let(_step1a(lowered), lambda a: _chain(a, STEPS))))
