@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.common import corpus_table
 from wordloom.session import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Every signature below needs one of these somewhere in the text.
 TRIGGERS = ("licen", "cc", "public domain", "copyleft", "unlicense", "warranty", "spdx", "copyright")
 
@@ -136,6 +136,11 @@ def signature_rules() -> list[tuple]:
     return [(i, *rule) for i, rule in enumerate(versioned + bare + worded)]
 
 
+def words_of(lowered: Column) -> Column:
+    """The words of a lower-cased text: digits, small letters and all characters beyond ASCII."""
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
+
+
 def blanks_in(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -179,9 +184,8 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         triggered = triggered | F.contains(F.col("lowered"), F.lit(trigger))
     texts = materialize(
         docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), lowered.alias("lowered"))
-        .select("row_id", "doc_id", F.regexp_count("lowered", F.lit(WORD)).cast("long").alias("n_words"),
-                F.when(triggered, F.concat(F.lit(" "), F.array_join(
-                    F.regexp_extract_all("lowered", F.lit(WORD), F.lit(0)), " "), F.lit(" "))).alias("words")),
+        .select("row_id", "doc_id", F.size(words_of(F.col("lowered"))).cast("long").alias("n_words"),
+                F.when(triggered, F.concat(F.lit(" "), F.array_join(words_of(F.col("lowered")), " "), F.lit(" "))).alias("words")),
         "license-texts")
     searched = texts.where("words IS NOT NULL").select("row_id", "words")
     base = spark.createDataFrame([(i, label, phrase.split()[0], phrase, 1.0)
