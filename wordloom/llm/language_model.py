@@ -29,8 +29,8 @@ BACKOFF = 0.4
 BLOCK_BITS = 10
 PART_BYTES = 12_000_000
 
-SENT = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary()),
-                  ("n_words", pa.int64())])
+SENT = "block long, first_row long, last_row long, part int, prints binary, counts binary"
+COUNTED = "block long, first_row long, last_row long, part int, totals binary"
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -46,52 +46,56 @@ def placed(hashes: np.ndarray, parts: int) -> np.ndarray:
     return part << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
+def distinct_places(hashes: list[np.ndarray], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(placed(np.concatenate(hashes), parts), return_counts=True)
+
+
 def send_ngrams(parts: int):
-    """Rows (block, text) -> for each block and part its distinct n-grams with their counts."""
+    """Rows (block, row, text) -> for each block and part its distinct n-grams with their counts, in order.
+
+    A block may be read by two tasks; each sends what it has, and says for which rows.
+    """
 
-    def rows_of(block: int, hashes: list[np.ndarray], n_words: int) -> pa.RecordBatch:
-        places, counts = np.unique(placed(np.concatenate(hashes), parts), return_counts=True)
-        part = (places >> np.uint64(32)).astype(np.int32)
-        used, starts = np.unique(part, return_index=True)
-        ends = np.append(starts[1:], len(part))
+    def rows_of(block: int, first: int, last: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
+        places, counts = distinct_places(hashes, parts)
+        used, starts = np.unique(places >> np.uint64(32), return_index=True)
+        ends = np.append(starts[1:], len(places))
         prints, counts = places.astype(np.uint32), counts.astype(np.uint32)
         return pa.RecordBatch.from_arrays([
-            pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()),
+            *(pa.array([x] * len(used), pa.int64()) for x in (block, first, last)), pa.array(used.astype(np.int32)),
             pa.array([prints[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            pa.array([n_words] + [0] * (len(used) - 1) if len(used) else [], pa.int64())], schema=SENT)
+            pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
+            ["block", "first_row", "last_row", "part", "prints", "counts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, hashes, n_words = None, [], 0
+        now, first, last, hashes = None, 0, 0, []
         for batch in batches:
-            for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if block != now and hashes:
-                    yield rows_of(now, hashes, n_words)
-                    hashes, n_words = [], 0
-                now = block
-                single, double = ngrams(text.as_py())
-                hashes += [single, double]
-                n_words += len(single)
+            for block, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if block != now or row != last + 1:
+                    if hashes:
+                        yield rows_of(now, first, last, hashes)
+                    now, first, hashes = block, row, []
+                last = row
+                hashes += ngrams(text.as_py())
         if hashes:
-            yield rows_of(now, hashes, n_words)
+            yield rows_of(now, first, last, hashes)
 
     return send
 
 
 def count_part(sent: pa.Table) -> pa.Table:
-    """All blocks' n-grams of one part -> the same rows with the corpus counts."""
+    """All blocks' n-grams of one part -> the corpus counts, in the order in which each block sent them."""
     prints = [np.frombuffer(x.as_py(), np.uint32) for x in sent["prints"]]
     counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in sent["counts"]])
     distinct, which = np.unique(np.concatenate(prints), return_inverse=True)
-    totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)[which]
+    totals = np.bincount(which, counts, len(distinct)).astype(np.int64)[which]
     ends = np.cumsum([len(p) for p in prints])
     found = pa.array([part.tobytes() for part in np.split(totals, ends[:-1])], pa.binary())
-    return sent.select(["block", "part", "prints"]).append_column("totals", found)
+    return sent.select(["block", "first_row", "last_row", "part"]).append_column("totals", found)
 
 
-def backoff_scores(text: str | None, total_of, corpus_words: int) -> tuple[int, int, float]:
+def backoff_scores(single: np.ndarray, double: np.ndarray, total_of, corpus_words: int) -> tuple[int, int, float]:
     """Number of words, of words whose bigram occurs in other texts, and the sum of the words' log scores."""
-    single, double = ngrams(text)
     if not len(single):
         return 0, 0, 0.0
 
@@ -113,32 +117,37 @@ def with_backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Texts without words (null ones too) have a null score. Repeated rows count as other texts to each other.
     """
-    row = F.monotonically_increasing_id()
-    tagged = materialize(docs.select(F.shiftright(row, BLOCK_BITS).alias("block"), F.col(id_col).alias("doc_id"),
-                                     F.col(text_col).alias("text")), "blocks")
-    size = tagged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
-    sent = materialize(tagged.select("block", "text").mapInArrow(
-        send_ngrams(parts), "block long, part int, prints binary, counts binary, n_words long"), "ngrams")
-    corpus_words = sent.agg(F.sum("n_words")).first()[0] or 0
-    counted = sent.drop("n_words").groupBy("part").applyInArrow(
-        count_part, "block long, part int, prints binary, totals binary")
+    words = F.size(F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"), ""))
+    tagged = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                         F.col(text_col).alias("text"), words.alias("n_words"))
+    tagged = materialize(tagged.withColumn("block", F.shiftright("row", BLOCK_BITS)), "blocks")
+    size, corpus_words = tagged.agg(F.sum(F.octet_length("text")), F.sum("n_words")).first()
+    parts, corpus_words = 1 + (size or 0) // PART_BYTES, corpus_words or 0
+    counted = (tagged.select("block", "row", "text").mapInArrow(send_ngrams(parts), SENT)
+               .groupBy("part").applyInArrow(count_part, COUNTED))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        places = [np.frombuffer(p.as_py(), np.uint32).astype(np.uint64) | np.uint64(part.as_py()) << np.uint64(32)
-                  for part, p in zip(counts["part"], counts["prints"])]
-        places = np.concatenate(places) if places else np.empty(0, np.uint64)
-        totals = np.frombuffer(b"".join(t.as_py() for t in counts["totals"]), np.uint64).astype(np.int64)
-        order = np.argsort(places)
-        places, totals = places[order], totals[order]
-        total_of = lambda hashes: totals[np.searchsorted(places, placed(hashes, parts))]
-        rows = [backoff_scores(text.as_py(), total_of, corpus_words) for text in texts["text"]]
-        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array([r[0] for r in rows], pa.int64()),
-                         "n_known": pa.array([r[1] for r in rows], pa.int64()),
-                         "mean_log_score": pa.array([r[2] / r[0] if r[0] else None for r in rows], pa.float64())})
+        texts = texts.sort_by("row")
+        rows = texts["row"].to_numpy()
+        hashes = [ngrams(text.as_py()) for text in texts["text"]]
+        places, totals = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        sent: dict[tuple[int, int], list] = {}
+        for first, last, part, found in zip(*(counts[c].to_pylist() for c in ("first_row", "last_row", "part", "totals"))):
+            sent.setdefault((first, last), []).append((part, found))
+        for (first, last), found in sent.items():
+            inside = hashes[np.searchsorted(rows, first):np.searchsorted(rows, last, "right")]
+            places.append(distinct_places([h for pair in inside for h in pair], parts)[0])
+            totals += [np.frombuffer(t, np.int64) for _, t in sorted(found)]
+        places, index = np.unique(np.concatenate(places), return_index=True)
+        totals = np.concatenate(totals)[index]
+        total_of = lambda wanted: totals[np.searchsorted(places, placed(wanted, parts))]
+        scores = [backoff_scores(*pair, total_of, corpus_words) for pair in hashes]
+        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array([r[0] for r in scores], pa.int64()),
+                         "n_known": pa.array([r[1] for r in scores], pa.int64()),
+                         "mean_log_score": pa.array([r[2] / r[0] if r[0] else None for r in scores], pa.float64())})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return tagged.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    return tagged.drop("n_words").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_words long, n_known long, mean_log_score double")
 
 

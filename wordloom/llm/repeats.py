@@ -14,7 +14,9 @@ anchors, so each group of segments with one anchor can be searched by itself.
    sorted, the others follow from them in one scan over the buckets. Neighbours with a
    common prefix of ``length`` bytes repeat.
 3. Anchors with very many distinct segments (edges of a passage that a large share of
-   all texts has) would make an array too large for one task. There, strings are counted by digest.
+   all texts has) would make an array too large for one task. They are cut into narrower ones, keyed by
+   the bytes common to all their strings. Equal ones are counted again; only the strings of the
+   few that are left are told apart one by one.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ ANCHOR_BYTES = 32
 # Bytes sorted at a time, and the most segments of one anchor that are sorted together.
 SORTED_BYTES = 1 << 18
 SORTED_SEGMENTS = 400
+NARROW_STARTS = 32
 
 SEGMENTS = "array<struct<start: int, starts: int, anchor: long, digest: long, loops: boolean>>"
 STARTS = "array<struct<first: int, last: int>>"
@@ -176,21 +179,73 @@ def sort_segments(length: int):
     return sort
 
 
+def narrow_segments(length: int):
+    """Rows (anchor, digest, bytes) -> rows of up to 32 starts, keyed by what all their strings have in common.
+
+    Starts are counted back from the first anchor in their string, so equal strings get equal keys.
+    """
+    schema = pa.schema([("core", pa.binary()), ("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()),
+                        ("starts", pa.int32()), ("bytes", pa.binary())])
+
+    def cut(data: bytes, anchor: int) -> Iterator[tuple[bytes, int, int]]:
+        n, before = len(data) - length + 1, -1
+        hashes = string_hashes(np.frombuffer(data, np.uint8)).view(np.int64)
+        for at in np.flatnonzero(hashes == anchor).tolist():
+            for high in range(at, before, -NARROW_STARTS):
+                low = high - NARROW_STARTS + 1
+                first, last = max(low, before + 1), min(high, n - 1)
+                if first <= last:
+                    yield data[high:low + length], first, last - first + 1
+            before = at
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [{"core": xxhash.xxh3_128_digest(core), "anchor": anchor, "digest": digest, "start": first,
+                     "starts": starts, "bytes": data[first:first + starts + length - 1]}
+                    for anchor, digest, data in zip(*(column.to_pylist() for column in batch.columns))
+                    for core, first, starts in cut(data, anchor)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return narrow
+
+
 def digest_strings(length: int):
-    """Rows (anchor, digest, bytes) -> a row with a digest for each string of ``length`` bytes."""
+    """Rows (anchor, digest, start, alone, bytes) -> a row with a digest for each string of ``length`` bytes."""
+    schema = pa.schema([("string", pa.binary()), ("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()),
+                        ("alone", pa.bool_())])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, digest, data in zip(*(column.to_pylist() for column in batch.columns)):
-                n = len(data) - length + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)], pa.binary()),
-                     pa.array([anchor] * n, pa.int64()), pa.array([digest] * n, pa.int64()), pa.array(range(n), pa.int32())],
-                    ["string", "anchor", "digest", "start"])
+            rows = [{"string": xxhash.xxh3_128_digest(data[i:i + length]), "anchor": anchor, "digest": digest,
+                     "start": start + i, "alone": alone}
+                    for anchor, digest, start, alone, data in zip(*(column.to_pylist() for column in batch.columns))
+                    for i in range(len(data) - length + 1)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     return digests
 
 
+def repeated_in_large_groups(cut: DataFrame, length: int) -> DataFrame:
+    """(anchor, digest, repeated) for segments whose anchor has too many of them for one suffix array."""
+    pieces = materialize(cut.select("anchor", "digest", "bytes").mapInArrow(
+        narrow_segments(length), "core binary, anchor long, digest long, start int, starts int, bytes binary"), "pieces")
+    same = Window.partitionBy("core", "bytes")
+    counted = materialize(
+        pieces.withColumn("in_core", F.count(F.lit(1)).over(Window.partitionBy("core")))
+        .withColumn("copies", F.count(F.lit(1)).over(same))
+        .withColumn("place", F.row_number().over(same.orderBy("anchor", "digest", "start"))).where("in_core > 1"),
+        "counted-pieces")
+    settled = counted.where("copies > 1").select(
+        "anchor", "digest", F.struct(F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
+        .alias("run"))
+    strings = counted.where("in_core > copies AND place = 1").select(
+        "anchor", "digest", "start", (F.col("copies") == 1).alias("alone"), "bytes").mapInArrow(
+        digest_strings(length), "string binary, anchor long, digest long, start int, alone boolean")
+    single = (strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("string"))).where("n > 1 AND alone")
+              .select("anchor", "digest", F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("run")))
+    return settled.union(single).groupBy("anchor", "digest").agg(F.collect_list("run").alias("repeated"))
+
+
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (text, wanted segments with their length) -> (anchor, digest, kinds, bytes)."""
     schema = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("kinds", pa.int64()), ("bytes", pa.binary())])
@@ -223,11 +278,7 @@ def repeated_segments(tagged: DataFrame, text_col: str, length: int) -> DataFram
     few, many = F.col("kinds") <= SORTED_SEGMENTS, F.col("kinds") > SORTED_SEGMENTS
     by_suffix = (cut.where(few).select("anchor", "digest", "bytes").repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(sort_segments(length), f"anchor long, digest long, repeated {STARTS}"))
-    strings = materialize(cut.where(many).select("anchor", "digest", "bytes").mapInArrow(
-        digest_strings(length), "string binary, anchor long, digest long, start int"), "strings")
-    twice = materialize(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    by_digest = strings.join(twice, "string").groupBy("anchor", "digest").agg(
-        F.collect_list(F.struct(F.col("start").alias("first"), F.col("start").alias("last"))).alias("repeated"))
+    by_digest = repeated_in_large_groups(cut.where(many), length)
     # Copied segments took part as partners only.
     partly = by_suffix.unionByName(by_digest).join(copied.select("anchor", "digest"), ["anchor", "digest"], "left_anti")
     return copied.unionByName(partly)

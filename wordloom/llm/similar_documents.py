@@ -12,15 +12,12 @@ sketches agree in at least one word: an equality join finds every link. Sizes ar
 cut into bands with a D of their own; a set that could be linked to one in the
 next band is sketched for both.
 
-**Groups.** Pairs of a bucket are not listed. Each member x is compared with a
-centre c, the one that agrees with most others, which yields the shingles
-that only one of x and c has, A(x). Of two linked members at least one of which isn't
-linked to c, these sets overlap, by a number of shingles that sizes alone tell. So
-the members are dealt into new buckets by the first shingles of A(x), as many as
-that overlap calls for, and compared with new centres there, until no bucket has
-two members with a link left to find. Shingles that c lacks come first: those are
-rare, so the buckets shrink fast. Every round doubles the number of centres, so even a family of
-texts that are all just below the threshold takes few rounds, and no link is lost.
+**Groups.** Linked pairs aren't listed; only as many are verified as it takes to join all groups.
+First each member of a bucket is verified against one centre, the member that
+agrees with most others. In buckets whose members aren't in one group then, pairs
+from different groups are screened by a second, finer sketch of 2048 bits, whose
+Hamming distance again never exceeds the number of shingles not shared. For each member the
+closest partner is verified; at last, all pairs that pass the screen and are still apart.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -45,7 +42,9 @@ from wordloom.session import materialize
 
 BAND_RATIO = 1.5
 SKETCH = "n_shingles long, first_row long, keys array<long>"
-COMPARED = "centre long, row long, known long, linked boolean, keys array<long>"
+SCREEN_BITS = 2048
+PAIRS = "a long, b long"
+PAIRS_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -152,92 +151,116 @@ def with_sketches(docs: DataFrame, text_col: str, n: int, threshold: float) -> D
     return materialize(tagged, "sketched")
 
 
-def buckets_after(own: np.ndarray, missing: np.ndarray, size: int, linked: bool, sketcher: Sketcher) -> np.ndarray:
-    """The shingles by which a member meets those it may still be linked to, after the comparison with a centre.
+def verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose texts are linked."""
+    sketcher = Sketcher(threshold)
 
-    ``own`` are its shingles that the centre lacks, ``missing`` the other way round. Let a be their number. A linked
-    y shares at least (a(x) + a(y) - D) / 2 of them with x, so at least a(x) - D. If x is
-    linked to the centre, only partners that are not matter, for which a(y) > D.
-    """
-    differ = np.concatenate([own, missing])
-    if linked:
-        overlap = math.floor((1 - sketcher.ratio) * len(differ) / 2) + 1
-    else:
-        overlap = max(1, len(differ) - sketcher.most_different(size + math.floor(size / sketcher.t + 1e-9)))
-    return differ[:max(0, len(differ) - overlap + 1)]
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, second = None, np.empty(0, np.uint64)
+        for batch in batches:
+            linked = []
+            for b, text, other in zip(batch.column("b").to_pylist(), batch.column("a_text"), batch.column("b_text")):
+                if b != last:
+                    last, second = b, shingle_set(other.as_py(), n)
+                first = shingle_set(text.as_py(), n)
+                total = len(first) + len(second)
+                differ = 2 * len(np.union1d(first, second)) - total
+                linked.append(differ <= sketcher.most_different(total))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    side = lambda name: texts.select(F.col("row").alias(name), F.col("text").alias(f"{name}_text"))
+    return materialize(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
+                       .mapInArrow(verify, PAIRS), "verified")
+
+
+def buckets(sketched: DataFrame) -> DataFrame:
+    """(key, row) of the buckets with two or more members; of buckets with the same members only one."""
+    members = sketched.select(F.col("_row").alias("row"), F.explode("_sketch.keys").alias("key"))
+    shared = materialize(members.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key")))
+                         .where("size > 1"), "shared-keys")
+    alike = shared.groupBy("key").agg(F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", "row")).alias("y"),
+                                      F.count(F.lit(1)).alias("n"))
+    return materialize(shared.join(alike.groupBy("x", "y", "n").agg(F.min("key").alias("key")).select("key"), "key"),
+                       "buckets")
+
+
+def pairs_with_centres(members: DataFrame) -> DataFrame:
+    """(a, b): each member and, in each of its buckets, the member that shares buckets with most others."""
+    popular = members.groupBy("row").agg(F.sum("size").alias("popularity"))
+    top = F.max(F.struct("popularity", "row")).over(Window.partitionBy("key"))["row"]
+    return (members.join(popular, "row").select(F.col("row").alias("a"), top.alias("b"))
+            .where("a <> b").distinct())
 
 
-def comparison(n: int, threshold: float):
-    """A function that compares texts with their centres and names the next buckets.
+def screened_pairs(members: DataFrame, threshold: float, closest: bool) -> DataFrame:
+    """Pairs of one bucket but different groups that may be linked, from rows (key, row, root, size, bits).
 
-    ``known`` is a row that the member is known to be in one group with: itself, or what is known of a linked centre.
+    With ``closest``, only each member's most similar one. The comparison keeps one bucket in memory, 280
+    bytes a member, and goes through it in strips.
     """
     sketcher = Sketcher(threshold)
-    schema = pa.schema([("centre", pa.int64()), ("row", pa.int64()), ("known", pa.int64()), ("linked", pa.bool_()),
-                        ("keys", pa.list_(pa.int64()))])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, c = None, np.empty(0, np.uint64)
+    def search(rows: np.ndarray, roots: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        strip = max(1, 100_000 // len(rows))
+        for at in range(0, len(rows), strip):
+            part = slice(at, at + strip)
+            distance = np.bitwise_count(bits[part, None] ^ bits[None]).sum(2, dtype=np.int32)
+            most = np.floor(sketcher.ratio * (sizes[part, None] + sizes[None]) + 1e-9)
+            fits = (distance <= most) & (roots[part, None] != roots[None])
+            if closest:
+                i = np.flatnonzero(fits.any(1))
+                j = np.where(fits[i], distance[i], 1 << 30).argmin(1)
+            else:
+                i, j = np.nonzero(fits)
+            if len(i):
+                a, b = rows[part][i], rows[j]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], schema=PAIRS_ARROW)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def parts_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+            key, row, root, size = (batch.column(i).to_numpy() for i in range(4))
+            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(len(key), -1)
+            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
+            for a, b in zip(cuts, cuts[1:]):
+                yield key[a], row[a:b], root[a:b], size[a:b], bits[a:b]
+
         for batch in batches:
-            out = []
-            for centre, row, centre_text, text, centre_known, known, deals in zip(*batch.columns):
-                if centre != last:
-                    last, c = centre, shingle_set(centre_text.as_py(), n)
-                x = shingle_set(text.as_py(), n)
-                own, missing = np.setdiff1d(x, c, True), np.setdiff1d(c, x, True)
-                linked = len(own) + len(missing) <= sketcher.most_different(len(x) + len(c))
-                keys = buckets_after(own, missing, len(x), linked, sketcher) if deals.as_py() else own[:0]
-                family = mix(np.array([centre.as_py()], np.int64).view(np.uint64))
-                out.append({"centre": centre.as_py(), "row": row.as_py(), "linked": linked,
-                            "known": (centre_known if linked else known).as_py(), "keys": mix(keys ^ family).view(np.int64)})
-            yield pa.RecordBatch.from_pylist(out, schema)
-
-    return compare
-
-
-def unsettled(members: DataFrame) -> DataFrame:
-    """Members of the buckets in which some aren't known to be in one group; with the bucket's size."""
-    bucket = Window.partitionBy("key")
-    return (members.withColumn("size", F.count(F.lit(1)).over(bucket))
-            .withColumn("groups", F.struct(F.min("known").over(bucket).alias("a"), F.max("known").over(bucket).alias("b")))
-            .where("groups.a <> groups.b").drop("groups"))
-
-
-def with_centres(members: DataFrame, centres: int) -> DataFrame:
-    """Distinct (centre, row) pairs to compare, with what is known of both.
-
-    Centres of a bucket are those of its members that share buckets with most others, first the ones not linked
-    to anything so far. ``deals`` marks the pairs after which the row must meet other members: the bucket's
-    first centre with the rows that aren't centres there.
-    """
-    popular = members.groupBy("row").agg(F.sum("size").alias("popularity"))
-    order = Window.partitionBy("key").orderBy(F.desc(F.col("known") == F.col("row")), F.desc("popularity"), "row")
-    ranked = members.join(popular, "row").select("key", "row", "known", F.row_number().over(order).alias("place"))
-    chosen = ranked.where(F.col("place") <= centres).select(
-        "key", F.col("row").alias("centre"), F.col("known").alias("centre_known"), F.col("place").alias("centre_place"))
-    return (ranked.join(chosen, "key").where("place > centre_place").groupBy("centre", "row")
-            .agg(F.min("centre_known").alias("centre_known"), F.min("known").alias("known"),
-                 F.max((F.col("centre_place") == 1) & (F.col("place") > centres)).alias("deals")))
+            for key, *part in parts_of(batch) if batch.num_rows else ():
+                if held and held[0][0] != key:
+                    yield from search(*map(np.concatenate, zip(*(columns for _, columns in held))))
+                    held = []
+                held.append((key, part))
+        if held:
+            yield from search(*map(np.concatenate, zip(*(columns for _, columns in held))))
+
+    return (members.select("key", "row", "root", "size", "bits").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(screen, PAIRS).distinct())
 
 
 def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: float) -> DataFrame:
     """(a, b) rows whose links connect all linked rows that have keys."""
-    spark = sketched.sparkSession
-    row = F.col("_row").alias("row")
-    members = materialize(unsettled(
-        sketched.select(row, F.explode("_sketch.keys").alias("key")).withColumn("known", F.col("row"))), "buckets")
-    texts = materialize(sketched.select(row, F.col(text_col).alias("text"))
-                        .join(members.select("row").distinct(), "row"), "candidate-texts")
-    centre_texts = texts.select(F.col("row").alias("centre"), F.col("text").alias("centre_text"))
-    links = spark.createDataFrame([], "a long, b long")
-    centres = 1
-    while not members.isEmpty():
-        pairs = with_centres(members, centres).join(texts, "row").join(centre_texts, "centre")
-        compared = materialize(pairs.select("centre", "row", "centre_text", "text", "centre_known", "known", "deals")
-                               .mapInArrow(comparison(n, threshold), COMPARED), "compared")
-        links = links.union(compared.where("linked").select("centre", "row"))
-        members = materialize(unsettled(compared.select("row", "known", F.explode("keys").alias("key"))), "buckets")
-        centres *= 2
+
+    def screen_bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(np.bincount((shingle_set(t, n) % SCREEN_BITS).astype(np.int64),
+                                                  minlength=SCREEN_BITS) & 1).tobytes() for t in texts])
+
+    members = buckets(sketched)
+    texts = materialize(sketched.select(F.col("_row").alias("row"), F.col(text_col).alias("text"),
+                                        F.col("_sketch.n_shingles").alias("size"))
+                        .join(members.select("row").distinct(), "row")
+                        .withColumn("bits", F.pandas_udf(screen_bits, "binary")("text")), "candidates")
+    links = verified(pairs_with_centres(members), texts, n, threshold)
+    for closest in (True, False):
+        roots = connected(links)
+        grouped = members.select("key", "row").join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
+            "root", F.coalesce("root", "row"))
+        key = Window.partitionBy("key")
+        apart = grouped.withColumn("low", F.min("root").over(key)).withColumn("high", F.max("root").over(key)).where(
+            "low <> high")
+        pairs = screened_pairs(apart.join(texts.drop("text"), "row"), threshold, closest)
+        links = links.union(verified(pairs, texts, n, threshold))
     return links
 
 
