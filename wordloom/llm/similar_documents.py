@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.common import corpus_table
 from wordloom.llm.components import connected
 from wordloom.llm.token_counts import Remembered
+from wordloom.operators.joins import maybe_broadcast
 from wordloom.session import materialize
 
 BAND_RATIO = 1.5
@@ -249,7 +250,7 @@ def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: floa
     members = buckets(sketched)
     texts = materialize(sketched.select(F.col("_row").alias("row"), F.col(text_col).alias("text"),
                                         F.col("_sketch.n_shingles").alias("size"))
-                        .join(members.select("row").distinct(), "row")
+                        .join(maybe_broadcast(members.select("row").distinct()), "row")
                         .withColumn("bits", F.pandas_udf(screen_bits, "binary")("text")), "candidates")
     links = verified(pairs_with_centres(members), texts, n, threshold)
     for closest in (True, False):
