@@ -131,7 +131,7 @@ class Sketcher:
 
 
 def with_sketches(docs: DataFrame, text_col: str, n: int, threshold: float) -> DataFrame:
-    """``docs`` with ``_row`` and ``_sketch``, written once. Of equal sets in a task only the first has keys."""
+    """(doc, _row, _part, _sketch), written once; ``doc`` has all columns. Of equal sets in a task only the first has keys."""
     sketcher = Sketcher(threshold)
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -147,7 +147,7 @@ def with_sketches(docs: DataFrame, text_col: str, n: int, threshold: float) -> D
                 at += 1
             yield pd.DataFrame(rows, columns=["n_shingles", "first_row", "keys"])
 
-    tagged = docs.select("*", F.monotonically_increasing_id().alias("_row"), F.spark_partition_id().alias("_part"),
+    tagged = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"), F.spark_partition_id().alias("_part"),
                          F.pandas_udf(sketch, SKETCH)(F.col(text_col)).alias("_sketch"))
     return materialize(tagged, "sketched")
 
@@ -248,7 +248,7 @@ def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: floa
                                                   minlength=SCREEN_BITS) & 1).tobytes() for t in texts])
 
     members = buckets(sketched)
-    texts = materialize(sketched.select(F.col("_row").alias("row"), F.col(text_col).alias("text"),
+    texts = materialize(sketched.select(F.col("_row").alias("row"), F.col("doc")[text_col].alias("text"),
                                         F.col("_sketch.n_shingles").alias("size"))
                         .join(maybe_broadcast(members.select("row").distinct()), "row")
                         .withColumn("bits", F.pandas_udf(screen_bits, "binary")("text")), "candidates")
@@ -267,7 +267,7 @@ def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: floa
 
 def grouped_by_similarity(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` with ``_row``, ``_sketch`` and ``_stays``: per group of linked texts one row (id and row number).
+    """(doc, _row, _part, _sketch, _stays): all columns in ``doc``, and per group of linked texts one row (id and row number).
 
     It is the row with the smallest id of all that links reach (null ids last). Texts
     without words are linked to nothing, repeated rows to each other.
@@ -276,7 +276,8 @@ def grouped_by_similarity(docs: DataFrame, n: int = 5, threshold: float = 0.8, i
     first = F.shiftleft(F.col("_part").cast("long"), 33) + F.col("_sketch.first_row")
     equal = sketched.select(F.col("_row").alias("a"), first.alias("b")).where("a <> b")
     roots = connected(similarity_links(sketched, text_col, n, threshold).union(equal))
-    member = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    member = F.struct(F.col("doc")[id_col].isNull().alias("no_id"), F.col("doc")[id_col].alias("id"),
+                      F.col("_row").alias("row"))
     grouped = sketched.select("_row", member.alias("member")).join(roots, F.col("_row") == F.col("node"))
     stays = materialize(grouped.groupBy("root").agg(F.min("member").alias("_stays")), "group-heads")
     placed = roots.join(stays, "root").select(F.col("node").alias("_row"), "_stays")
@@ -285,11 +286,11 @@ def grouped_by_similarity(docs: DataFrame, n: int = 5, threshold: float = 0.8, i
 
 def without_similar(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row for each group of linked texts, columns as they came."""
-    return grouped_by_similarity(docs, n, threshold).where("_row = _stays.row").select(*docs.columns)
+    return grouped_by_similarity(docs, n, threshold).where("_row = _stays.row").select("doc.*")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its three-word shingles and the group of texts at least 90 % similar."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return grouped_by_similarity(docs, n=3, threshold=0.9).select(
-        "doc_id", F.col("_sketch.n_shingles").alias("n_shingles"), F.col("_stays.id").alias("component_id"))
+        "doc.doc_id", F.col("_sketch.n_shingles").alias("n_shingles"), F.col("_stays.id").alias("component_id"))
