@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import materialize
+from wordloom.llm.common import materialize
 
 
 def connected(links: DataFrame) -> DataFrame:

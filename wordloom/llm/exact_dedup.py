@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
-from wordloom.session import materialize
+from wordloom.llm.common import corpus_table, materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # At least 512 characters, on to the next vowel before one of these consonants, 4096 at most.

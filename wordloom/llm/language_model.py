@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
+from wordloom.llm.common import corpus_table, materialize
 from wordloom.llm.similar_documents import mix, word_hashes
-from wordloom.session import materialize
 
 BACKOFF = 0.4
 BLOCK_BITS = 10

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
-from wordloom.session import materialize
+from wordloom.llm.common import corpus_table, materialize
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Every signature below needs one of these somewhere in the text.

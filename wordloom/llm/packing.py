@@ -21,9 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table, tokenizer_text
+from wordloom.llm.common import corpus_table, materialize, tokenizer_text
 from wordloom.llm.token_counts import Remembered, blank_separated
-from wordloom.session import materialize
 
 ID_BYTES = 4
 # Open sequences of a task, and how many tasks' rests one merging task joins.

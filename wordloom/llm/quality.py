@@ -22,9 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
+from wordloom.llm.common import corpus_table, materialize
 from wordloom.operators.joins import maybe_broadcast
-from wordloom.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\v\f\r"

@@ -30,9 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
+from wordloom.llm.common import corpus_table, materialize
 from wordloom.llm.similar_documents import mix
-from wordloom.session import materialize
 
 ANCHOR_BYTES = 32
 # Bytes sorted at a time, and the most segments of one anchor that are sorted together.

@@ -35,11 +35,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
+from wordloom.llm.common import corpus_table, materialize
 from wordloom.llm.components import connected
 from wordloom.llm.token_counts import Remembered
 from wordloom.operators.joins import maybe_broadcast
-from wordloom.session import materialize
 
 BAND_RATIO = 1.5
 SKETCH = "n_shingles long, first_row long, keys array<long>"

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import corpus_table
-from wordloom.session import materialize, scratch_path
+from wordloom.llm.common import corpus_table, materialize
+from wordloom.session import scratch_path
 
 # The last byte of a gzip member is the high byte of its data's length: zero
 # below 16 MiB. Longer records are written as several members.
