@@ -14,9 +14,20 @@ _fitted: dict[tuple, Any] = {}
 NEWS_KEY = ["article_id", "ingested_at"]
 
 
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A hash of the paths, sizes and modification times of all files below ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def fitted(spark: SparkSession, tables_dir: str, name: str, fit: Callable[[], Any]) -> Any:
-    """Fit once per session and tables folder, then reuse (models are costly; inputs are immutable)."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    """Fit once per session and state of the tables folder, then reuse; changed files lead to a new fit."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), folder_state(spark, tables_dir), name)
     with _lock:
         if key in _fitted:
             return _fitted[key]
