@@ -177,7 +177,7 @@ def news_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_seen = F.min("ingested_at").over(Window.partitionBy("article_id"))
     versions = versions.withColumn("is_correction", F.col("ingested_at") > first_seen)
     late = (F.col("published_at").isNotNull()
-            & (F.col("ingested_at") > F.col("published_at") + F.expr("INTERVAL 1 DAY")))
+            & (F.unix_micros("ingested_at") - F.unix_micros("published_at") > 86_400_000_000))
     c = F.col("copies")
     return versions.groupBy(utc_date("ingested_at").alias("day")).agg(
         F.sum(c).alias("n_rows"),
