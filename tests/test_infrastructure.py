@@ -61,3 +61,14 @@ def test_materialize_writes_once_and_reads_back(spark):
     df = spark.range(7).withColumn("y", F.col("id") * 2)
     out = materialize(df, "test_table")
     assert sorted(r.y for r in out.collect()) == [0, 2, 4, 6, 8, 10, 12]
+
+
+def test_lookup_beyond_the_broadcast_limit_splits_frequent_keys(spark):
+    words = spark.range(3000).select(F.expr("CASE WHEN id % 3 = 0 THEN 'the' WHEN id = 1 THEN NULL ELSE 'w' || id END").alias("word"), "id")
+    lookup = words.where("word IS NOT NULL AND (id % 2 = 0)").select("word", F.length("word").alias("n")).distinct()
+    joined = joins.lookup_join(words, lookup, "word", max_rows=10)
+    assert joined.columns == ["word", "id", "n"]
+    expected = {r.id: (r.word, len(r.word) if r.word == "the" or r.word and r.id % 2 == 0 else None)
+                for r in words.collect()}
+    assert {r.id: (r.word, r.n) for r in joined.collect()} == expected
+    assert joined.count() == 3000

@@ -9,12 +9,11 @@ from wordloom.functions import stemmers
 from wordloom.operators import morphology as morph
 
 GERMAN_WORDS = [
-    ("laufen", "lauf", "laufen", "lauf"),
-    ("fliegen", "flieg", "fliegen", "flieg"),
-    ("einfach", "einfach", "einfach", "einfach"),
-    ("glücklich", "glucklich", "glücklich", "glücklich"),
-    ("springen", "spring", "springen", "springen"),
-    ("schwimmen", "schwimm", "schwimmen", "schwimmen"),
+    ("spielen", "spiel", "spielen", "spiel"),
+    ("Wolken", "wolk", "wolken", "wolk"),
+    ("Garten", "gart", "garten", "gart"),
+    ("schreiben", "schreib", "schreiben", "schreiben"),
+    ("Bücher", "buch", "bücher", "bücher"),
 ]
 
 
@@ -46,9 +45,8 @@ def test_porter(word, stem):
 
 
 @pytest.mark.parametrize("word, stem", [
-    ("maximum", "maxim"), ("presumably", "presum"), ("multiply", "multiply"), ("provision", "provid"),
-    ("owed", "ow"), ("ear", "ear"), ("saying", "say"), ("crying", "cry"), ("string", "string"), ("meant", "meant"),
-    ("cement", "cem"), ("Haus,", "haus,"),
+    ("walking", "walk"), ("gardens", "gard"), ("happily", "happy"), ("tables", "tabl"), ("sitting", "sit"),
+    ("sing", "sing"), ("opened", "op"), ("bus", "bus"), ("division", "divid"), ("Tür!", "tür!"), ("", ""),
 ])
 def test_lancaster(word, stem):
     assert stemmers.lancaster_stem(word) == stem

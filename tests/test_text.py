@@ -19,8 +19,8 @@ def one(spark, value, expr):
     ("cannot", 2),
     ("!!!", 0),
     ("Bonjour le monde ! Comment ça va aujourd'hui ?", 7),
-    ("आभाळ आज खूप सुंदर दिसत आहे.", 6),
-    ("I absolutely loved this product! It exceeded all my expectations.", 10),
+    ("मुले नदीकाठी खेळतात.", 3),
+    ("Two trams were late today! Nobody at the stop minded.", 10),
     ("“Quoted” words", 4),
     ("gonna WANNA gimme lemme gotta", 10),
     ("xcannot cannotx", 2),

@@ -54,7 +54,13 @@ def stem_vocabulary(words: DataFrame, word_col: str = "word", algorithm: str = "
 
 
 def stem_tokens(tokens: DataFrame, word_col: str, algorithm: str = "snowball", stem_col: str = "stem") -> DataFrame:
-    """Attach the stem of ``word_col`` to every row, stemming each distinct word once."""
+    """Attach the stem of ``word_col`` to every row.
+
+    German stems are worked out in place, so rows never move; the other
+    algorithms stem each distinct word once and look the stems up.
+    """
+    if algorithm in ("snowball", "german"):
+        return with_german_stem(tokens, word_col, stem_col)
     vocab = stem_vocabulary(tokens, word_col, algorithm, stem_col).withColumnRenamed("word", word_col)
     return lookup_join(tokens, vocab, word_col, "left")
 

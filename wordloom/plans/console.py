@@ -79,9 +79,7 @@ def approx_distinct_stems(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     lines = stem_requests(spark, tables_dir)
     words = lines.select(utc_month("entered_at").alias("month"),
                          F.posexplode_outer(whitespace_pieces("line")).alias("pos", "word"))
-    vocab = morph.stem_vocabulary(words.where(F.col("word").isNotNull()), "word", "snowball")
-    stemmed = lookup_join(words, vocab, "word", "left")
-    return stemmed.groupBy("month").agg(
+    return with_german_stem(words, "word", "stem").groupBy("month").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_lines"),
         F.approx_count_distinct("word", rsd).alias("approx_words"),
         F.approx_count_distinct("stem", rsd).alias("approx_stems"))

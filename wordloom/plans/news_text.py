@@ -153,12 +153,12 @@ def german_news_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tfidf.documents(rows, NEWS_KEY, "headline")
     words = docs.select(*NEWS_KEY, "copies", F.explode(term_tokens("headline")).alias("word"))
     per_doc = words.groupBy(*NEWS_KEY, "word").agg(F.count(F.lit(1)).alias("n"), F.first("copies").alias("copies"))
-    vocab = morph.stem_vocabulary(per_doc, "word", "snowball")
-    stemmed = lookup_join(per_doc, vocab, "word", "left")
+    stemmed = morph.stem_tokens(per_doc, "word", "snowball")
     per_doc_stem = stemmed.groupBy(*NEWS_KEY, "stem").agg(F.sum("n").alias("n"), F.first("copies").alias("copies"))
     occurrences = per_doc_stem.groupBy("stem").agg(
         F.sum(F.col("n") * F.col("copies")).alias("n_occurrences"), F.sum("copies").alias("n_docs"))
-    n_words = vocab.groupBy("stem").agg(F.count(F.lit(1)).alias("n_words"))
+    n_words = (morph.stem_vocabulary(per_doc, "word", "snowball")
+               .groupBy("stem").agg(F.count(F.lit(1)).alias("n_words")))
     return n_words.join(occurrences, "stem").select("stem", "n_words", "n_occurrences", "n_docs")
 
 
