@@ -12,12 +12,14 @@ sketches agree in at least one word: an equality join finds every link. Sizes ar
 cut into bands with a D of their own; a set that could be linked to one in the
 next band is sketched for both.
 
+**Screen.** A second, finer sketch of 2048 bits has a Hamming distance that again never exceeds
+the number of shingles not shared. Only pairs that it doesn't rule out are compared text by text.
+
 **Groups.** Linked pairs aren't listed; only as many are verified as it takes to join all groups.
-First each member of a bucket is verified against one centre, the member that
-agrees with most others. In buckets whose members aren't in one group then, pairs
-from different groups are screened by a second, finer sketch of 2048 bits, whose
-Hamming distance again never exceeds the number of shingles not shared. For each member the
-closest partner is verified; at last, all pairs that pass the screen and are still apart.
+First each member of a bucket is paired with one centre, the member that
+agrees with most others. In buckets whose members aren't in one group then, each
+member's closest partner from another group is verified; at last, all pairs that pass the
+screen and are still apart.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -25,7 +27,7 @@ Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,7 +43,7 @@ from wordloom.llm.token_counts import Remembered
 from wordloom.operators.joins import maybe_broadcast
 
 BAND_RATIO = 1.5
-SKETCH = "n_shingles long, first_row long, keys array<long>"
+SKETCH = "n_shingles long, first_row long, keys array<long>, bits binary"
 SCREEN_BITS = 2048
 PAIRS = "a long, b long"
 PAIRS_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -75,6 +77,15 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(joined)
 
 
+def screen_bits(shingles: np.ndarray) -> bytes:
+    """The finer sketch: each shingle flips one of its bits."""
+    return np.packbits(np.bincount((shingles % SCREEN_BITS).astype(np.int64), minlength=SCREEN_BITS) & 1).tobytes()
+
+
+def bit_rows(bits: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(bits), np.uint64).reshape(-1, SCREEN_BITS // 64)
+
+
 class Sketcher:
     """Join keys of a set: one for each word of its sketches."""
 
@@ -141,19 +152,42 @@ def with_sketches(docs: DataFrame, text_col: str, n: int, threshold: float) -> D
             for text in texts:
                 shingles = shingle_set(text, n)
                 first = firsts.setdefault(xxhash.xxh3_128_digest(shingles.tobytes()), at) if len(shingles) else at
-                keys = sketcher.keys(shingles).view(np.int64) if first == at and len(shingles) else []
-                rows.append((len(shingles), first, keys))
+                if first == at and len(shingles):
+                    rows.append((len(shingles), first, sketcher.keys(shingles).view(np.int64), screen_bits(shingles)))
+                else:
+                    rows.append((len(shingles), first, [], None))
                 at += 1
-            yield pd.DataFrame(rows, columns=["n_shingles", "first_row", "keys"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "first_row", "keys", "bits"])
 
     tagged = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"), F.spark_partition_id().alias("_part"),
                          F.pandas_udf(sketch, SKETCH)(F.col(text_col)).alias("_sketch"))
     return materialize(tagged, "sketched")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose texts are linked."""
+def fine_sketches(sketched: DataFrame) -> DataFrame:
+    return sketched.select(F.col("_row").alias("row"), F.col("_sketch.n_shingles").alias("size"), F.col("_sketch.bits").alias("bits"))
+
+
+def plausible(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that the finer sketches don't rule out."""
+    ratio = Sketcher(threshold).ratio
+
+    def fits(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
+        distance = np.bitwise_count(bit_rows(a) ^ bit_rows(b)).sum(1, dtype=np.int64)
+        return pd.Series(distance <= np.floor(ratio * total.to_numpy() + 1e-9))
+
+    side = lambda name: fine_sketches(sketched).toDF(name, f"{name}_size", f"{name}_bits")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(F.pandas_udf(fits, "boolean")("a_bits", "b_bits", F.col("a_size") + F.col("b_size"))).select("a", "b"))
+
+
+def verified(pairs: DataFrame, sketched: DataFrame, text_col: str, n: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose texts are linked. Only texts of the pairs are moved."""
     sketcher = Sketcher(threshold)
+    pairs = materialize(pairs, "pairs")
+    rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    texts = sketched.select(F.col("_row").alias("row"), F.col("doc")[text_col].alias("text")).join(
+        maybe_broadcast(rows), "row")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, second = None, np.empty(0, np.uint64)
@@ -221,7 +255,7 @@ def screened_pairs(members: DataFrame, threshold: float, closest: bool) -> DataF
 
         def parts_of(batch: pa.RecordBatch) -> Iterator[tuple]:
             key, row, root, size = (batch.column(i).to_numpy() for i in range(4))
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(len(key), -1)
+            bits = bit_rows(batch.column(4).to_pylist())
             cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
             for a, b in zip(cuts, cuts[1:]):
                 yield key[a], row[a:b], root[a:b], size[a:b], bits[a:b]
@@ -241,17 +275,8 @@ def screened_pairs(members: DataFrame, threshold: float, closest: bool) -> DataF
 
 def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: float) -> DataFrame:
     """(a, b) rows whose links connect all linked rows that have keys."""
-
-    def screen_bits(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(np.bincount((shingle_set(t, n) % SCREEN_BITS).astype(np.int64),
-                                                  minlength=SCREEN_BITS) & 1).tobytes() for t in texts])
-
     members = buckets(sketched)
-    texts = materialize(sketched.select(F.col("_row").alias("row"), F.col("doc")[text_col].alias("text"),
-                                        F.col("_sketch.n_shingles").alias("size"))
-                        .join(maybe_broadcast(members.select("row").distinct()), "row")
-                        .withColumn("bits", F.pandas_udf(screen_bits, "binary")("text")), "candidates")
-    links = verified(pairs_with_centres(members), texts, n, threshold)
+    links = verified(plausible(pairs_with_centres(members), sketched, threshold), sketched, text_col, n, threshold)
     for closest in (True, False):
         roots = connected(links)
         grouped = members.select("key", "row").join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
@@ -259,8 +284,8 @@ def similarity_links(sketched: DataFrame, text_col: str, n: int, threshold: floa
         key = Window.partitionBy("key")
         apart = grouped.withColumn("low", F.min("root").over(key)).withColumn("high", F.max("root").over(key)).where(
             "low <> high")
-        pairs = screened_pairs(apart.join(texts.drop("text"), "row"), threshold, closest)
-        links = links.union(verified(pairs, texts, n, threshold))
+        pairs = screened_pairs(apart.join(fine_sketches(sketched), "row"), threshold, closest)
+        links = links.union(verified(pairs, sketched, text_col, n, threshold))
     return links
 
 
