@@ -93,3 +93,31 @@ def test_license_places(spark, no_docs):
     assert (got[5].n_base, got[5].labels) == (0, "")
     assert licenses.scanned(no_docs).count() == 0
     assert all(re.compile(rule[3]) for rule in licenses.signature_rules())
+
+
+def wordings(pattern):
+    """All texts that a rule's pattern matches."""
+    if part := re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|(.)\?", pattern):
+        group, optional, letters, letter = part.groups()
+        choices = group.split("|") if group is not None else list(letters or letter)
+        choices += [""] if optional or letter else []
+        return [text for c in choices for text in wordings(pattern[:part.start()] + c + pattern[part.end():])]
+    return [pattern]
+
+
+def test_every_license_rule_finds_its_wordings(spark):
+    rules = licenses.signature_rules()
+    texts = [(label, text) for _, label, _, pattern, _ in rules for text in wordings(pattern)]
+    docs = spark.createDataFrame([(i, text.upper().replace(" ", "\n")) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scanned(docs).collect()}
+    assert [(label, text, got[i]) for i, (label, text) in enumerate(texts) if label not in got[i]] == []
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Released under the GNU GPL version 3.", "gpl,gpl-3"), ("GPLv3 license", "gpl-3"), ("LGPLv2", "lgpl-2"),
+    ("Creative Commons Attribution 4.0 International", "cc-by-4.0"), ("Distributed under Apache 2.0", "apache-2.0"),
+    ("BSD 3-Clause", "bsd-3-clause"), ("It is in the public\ndomain.", "public-domain"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit")])
+def test_license_notices_without_the_word(spark, text, label):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scanned(docs).first().labels == label
