@@ -81,6 +81,15 @@ def test_rules_need_proof(spark, tmp_path):
     assert quality.good_documents(docs.limit(0), labels).count() == 0
 
 
+@pytest.mark.parametrize("n, proven", [(140, False), (160, True)])
+def test_few_labels_prove_all_rules_together(spark, n, proven):
+    """With one language, 149 good documents that no rule rejects prove a share of at most 2 %."""
+    clean, junk = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}$$$" for i in range(20))
+    docs = spark.createDataFrame([(i, clean, "de") for i in range(n)] + [(9000, junk, "de")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(n)], "doc_id long, quality int")
+    assert quality.good_documents(docs, labels).count() == n + (not proven)
+
+
 def test_license_places(spark, no_docs):
     texts = ["MIT-License, mit license! Apache License version 2.0 (CC BY-NC 4.0)", None, "", "gnu general public licence",
              "Released under the GNU General Public License v3", "transmit license"]

@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs are chosen from labelled documents with a guaranteed error limit.
 
-Each rule rejects documents whose measure is above a cutoff. A cutoff is used
-only if labelled good documents prove, by an exact binomial test, that it
-rejects at most a small share of the good documents of its stratum (here: the
-language). Cutoffs of a rule are tested from the loosest to the strictest, so
-that sequence needs no correction of its own; the error probability is divided
-over all rules and strata (Bonferroni), and the tolerated share over the rules.
-With probability ``1 - error`` no stratum loses more than ``tolerated`` of its
-good documents. A stratum with too few labels gets no cutoffs and loses nothing.
+Each rule rejects documents whose measure is above a cutoff. The cutoffs of all
+rules tighten together, step by step. A step is used only if labelled good
+documents prove, by an exact binomial test, that its rules together reject at
+most a small share of the good documents of a stratum (here: the language). The
+steps are tested from the loosest to the strictest, so that sequence needs no
+correction; the error probability is divided over the strata (Bonferroni). With
+probability ``1 - error`` no stratum loses more than ``tolerated`` of its good
+documents. A stratum whose labels are too few for any proof (about 220 good ones
+are needed with four strata) gets no cutoffs and loses nothing.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ RULES = {
     "duplicate_lines": ("n_dup_lines", "n_lines", (0.9, 0.7, 0.5, 0.4, 0.3, 0.2)),
     "shouts_per_word": ("n_shouts", "n_words", (2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2)),
 }
+# The cutoffs of all rules at each step; a rule with fewer cutoffs stays at its last.
+STEPS = [{name: cutoffs[min(step, len(cutoffs) - 1)] for name, (_, _, cutoffs) in RULES.items()}
+         for step in range(max(len(cutoffs) for _, _, cutoffs in RULES.values()))]
 
 
 def repeated_window_words(words: list[str]) -> int:
@@ -87,6 +91,11 @@ def rule_value(name: str, measures: str = "_measures"):
     return F.coalesce(F.try_divide(m[over], m[under]), F.lit(0.0))
 
 
+def rejected_by(cutoffs):
+    """Whether any rule's measure is above its cutoff; a rule without one rejects nothing."""
+    return reduce(lambda a, b: a | b, [F.coalesce(rule_value(name) > cutoffs[name], F.lit(False)) for name in RULES])
+
+
 def chance_of_at_most(k: int, n: int, share: float) -> float:
     """The exact probability of at most ``k`` rejections among ``n`` documents when each has probability ``share``."""
     i = np.arange(0, k + 1)
@@ -98,7 +107,7 @@ def chance_of_at_most(k: int, n: int, share: float) -> float:
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", id_col: str = "doc_id",
                  tolerated: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Per stratum a map from rule to its strictest proven cutoff.
+    """Per stratum a map from rule to its cutoff at the strictest proven step.
 
     ``labels`` has ``id_col`` and ``quality`` (1: good). Documents labelled
     both ways count as good; those with no label, label or id null are left out.
@@ -108,32 +117,27 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang",
         id_col, F.coalesce(F.col(stratum), F.lit("")).alias("_stratum"), "_measures").join(good, id_col, "left_semi")
     counted = labelled.groupBy("_stratum").agg(
         F.count(F.lit(1)).alias("n"),
-        F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cutoff"),
-                           F.sum((rule_value(name) > cut).cast("long")).alias("rejected"))
-                  for name, (_, _, cutoffs) in RULES.items() for cut in cutoffs]).alias("_tests"))
-
-    share = tolerated / len(RULES)
+        F.array(*[F.struct(F.lit(step).alias("step"), F.count_if(rejected_by(cutoffs)).alias("rejected"))
+                  for step, cutoffs in enumerate(STEPS)]).alias("_tests"))
 
     @F.pandas_udf("double")
     def chance(k: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([chance_of_at_most(int(a), int(b), share) for a, b in zip(k, n)], dtype="float64")
+        return pd.Series([chance_of_at_most(int(a), int(b), tolerated) for a, b in zip(k, n)], dtype="float64")
 
     counted = materialize(counted, "quality-tests")
-    allowed = error / (len(RULES) * max(1, counted.count()))
+    allowed = error / max(1, counted.count())
     tests = counted.select("_stratum", "n", F.inline("_tests")).withColumn("_chance", chance("rejected", "n"))
-    # Stricter cutoffs reject more, so the chances only rise: those that pass are the first ones of the sequence.
-    proven = tests.where(F.col("_chance") <= allowed).groupBy("_stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return proven.groupBy("_stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
+    # Stricter steps reject more, so the chances only rise: those that pass are the first ones of the sequence.
+    proven = tests.where(F.col("_chance") <= allowed).groupBy("_stratum").agg(F.max("step").alias("step"))
+    maps = F.array(*[F.create_map(*[F.lit(x) for pair in cutoffs.items() for x in pair]) for cutoffs in STEPS])
+    return proven.select("_stratum", F.get(maps, F.col("step")).alias("_cutoffs"))
 
 
 def judged(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", into: str = "_kept") -> DataFrame:
     """``measured`` with a verdict: true unless a base rule or a proven cutoff rejects the document."""
-    rejected = reduce(lambda a, b: a | b,
-                      [F.coalesce(rule_value(name) > F.col("_cutoffs")[name], F.lit(False)) for name in RULES])
     return (measured.withColumn("_stratum", F.coalesce(F.col(stratum), F.lit("")))
             .join(maybe_broadcast(cutoffs), "_stratum", "left")
-            .withColumn(into, ~base_failed() & ~rejected)
+            .withColumn(into, ~base_failed() & ~rejected_by(F.col("_cutoffs")))
             .drop("_stratum", "_cutoffs"))
 
 
