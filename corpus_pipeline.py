@@ -13,7 +13,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.llm import exact_dedup, mixing, packing, quality, similar_documents
-from wordloom.llm.common import corpus_table, materialize, recording, remove_recorded, tokenizer_text
+from wordloom.llm.common import corpus_table, in_written_order, materialize, recording, remove_recorded, tokenizer_text
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _on_the_way: list[str] = []
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 @stage
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' pieces in sequences of at most 2048 ids, in the order of the mix."""
-    return packing.pack_documents(docs, tokenizer_text("word_bpe_49k.json"))
+    return packing.pack_documents(in_written_order(docs), tokenizer_text("word_bpe_49k.json"))
 
 
 STAGES = [

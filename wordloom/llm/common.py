@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
@@ -35,6 +36,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order in which Spark wrote them: by the files' numbers, then as in the file.
+
+    A plain read takes the files by falling size.
+    """
+    file = F.col("_metadata.file_name")
+    number = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.select("*", F.struct(number, file, F.col("_metadata.row_index")).alias("_written"))
+    return placed.repartitionByRange("_written").sortWithinPartitions("_written").select(*docs.columns)
+
+
 @contextmanager
 def recording(paths: list[str]) -> Iterator[None]:
     """Adds to ``paths`` those of the tables materialized inside."""

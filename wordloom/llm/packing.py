@@ -6,6 +6,9 @@ the document's head and closed. What is still open at the end of the tasks is
 merged: few tasks join these rests to full sequences, and the last ids of each
 make sequences whose lengths are powers of two. So no id is lost and no
 sequence needs padding, while a task holds a few open sequences at any size.
+
+Sequences are numbered in the order of the tasks' rows. Merged ones come after
+those of the last task whose rests they hold.
 """
 
 from __future__ import annotations
@@ -33,7 +36,6 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "offset long, ids binary")
 PIECES_ARROW = pa.schema([(part.split()[0], pa.binary() if part.endswith("binary") else pa.int64())
                           for part in PIECES.split(", ")])
-MERGED_BIT = 1 << 62
 
 
 class TokenIds:
@@ -106,10 +108,10 @@ class Packer:
         return taken
 
     def hand_over(self) -> None:
-        """Rows of the open sequences' pieces, with their ids and without a place, for the merge."""
-        for _, pieces in self.open:
-            for doc_id, start, doc_tokens, ids in pieces:
-                self.rows.append((doc_id, start, len(ids) // ID_BYTES, zlib.crc32(ids), doc_tokens, None, None, ids))
+        """Rows of the open sequences' pieces for the merge: with their ids, the next free number and their order."""
+        pieces = [piece for _, pieces in self.open for piece in pieces]
+        for at, (doc_id, start, doc_tokens, ids) in enumerate(pieces):
+            self.rows.append((doc_id, start, len(ids) // ID_BYTES, zlib.crc32(ids), doc_tokens, self.next_id, at, ids))
         self.open = []
 
     def close_in_powers(self) -> None:
@@ -161,20 +163,22 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_i
         yield packer.take()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(size, MERGED_BIT | TaskContext.get().partitionId() << 32, max_open=1)
+        packer = Packer(size, 0, max_open=1)
         for batch in batches:
             for row in batch.to_pylist():
+                packer.next_id = max(packer.next_id, row["sequence_id"])
                 packer.add(row["doc_id"], row["start"], row["doc_tokens"], row["ids"])
             yield packer.take()
         packer.close_in_powers()
         yield packer.take()
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    tasks = source.rdd.getNumPartitions()
     packed = materialize(source.mapInArrow(pack, PIECES), "packed")
-    rests = packed.where(F.col("sequence_id").isNull())
-    merged = rests.repartition(-(-tasks // TASKS_PER_MERGE), F.xxhash64("doc_id", "start")).mapInArrow(merge, PIECES)
-    return packed.where(F.col("sequence_id").isNotNull()).unionByName(merged).drop("ids")
+    last_task = packed.agg(F.max(F.shiftright("sequence_id", 32))).first()[0] or 0
+    # All rests of a task have the same number, so they stay together.
+    merged = (packed.where("ids IS NOT NULL").repartitionByRange(last_task // TASKS_PER_MERGE + 1, "sequence_id")
+              .sortWithinPartitions("sequence_id", "offset").mapInArrow(merge, PIECES))
+    return packed.where("ids IS NULL").unionByName(merged).drop("ids")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
