@@ -102,13 +102,35 @@ def test_backoff_scores(docs, no_docs, rows):
     assert language_model.with_backoff_scores(no_docs).count() == 0
 
 
-def test_every_source_keeps_within_a_block_of_its_share():
-    shares = mixing.whole_shares({"a": 5, "b": 3.3, "c": 0.01, "d": 1.7}, 97)
-    slots = mixing.period_slots(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(97))
-    for name, own in slots.items():
-        for slot in range(97):
-            assert abs(sum(s < slot for s in own) - slot * shares[name] / 97) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 0.9, "b": 0.1}, {"a": 5, "b": 3.3, "c": 0.01, "d": 1.7}, {"a": 1, "b": 0.0001},
+    {"a": 9.5, **{f"s{i}": 1 for i in range(19)}}])
+def test_every_source_keeps_within_two_rows_of_its_share(weights):
+    """At any place, also far into the mix."""
+    paths, total = mixing.pair_paths(weights), sum(weights.values())
+    for m in [*range(3000), *range(10**10, 10**10 + 3000)]:
+        taken = {}
+        for name, path in paths.items():
+            taken[name] = m
+            for pair in reversed(path):
+                taken[name] = mixing.rows_among(taken[name], *pair)
+            assert abs(taken[name] - m * weights[name] / total) < 2
+        assert sum(taken.values()) == m
+
+
+def test_mixed_positions(spark):
+    """Shares hold until a source runs out; sources without a weight share evenly in what is theirs."""
+    sizes = {"a": 3000, "b": 700, "x": 400, "y": 100, None: 50}
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    got = sorted((r._position, r.source or "") for r in mixing.mixed(docs, {"a": 0.897, "b": 0.103}).collect())
+    assert [place for place, _ in got] == list(range(4250))
+    order = [source for _, source in got]
+    others = [s for s in order if s in ("x", "y", "")]
+    for m in range(1200):
+        assert abs(order[:m].count("a") - m * 0.897 / 1.5) < 2
+        assert abs(order[:m].count("b") - m * 0.103 / 1.5) < 2
+    for m in range(550):
+        assert abs(others[:m].count("y") - m * 100 / 550) < 3
 
 
 def test_mixing_keeps_every_row(docs, no_docs, rows):

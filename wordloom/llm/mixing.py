@@ -1,98 +1,128 @@
 """Interleaving document sources so that each keeps its target share all along.
 
-Every source is cut into blocks of rows. With a share of S slots in a period of
-P, its block k may run from slot ``floor(k*P/S)`` on and must have run by slot
-``ceil((k+1)*P/S)``. Giving each slot to the waiting block with the earliest
-deadline (proportionate fair scheduling) keeps every source less than one block
-from its exact share at any slot.
-
-The schedule depends on the number of sources only: it repeats after a period, and
-a new period pattern is needed just when a source runs out, after which the
-others go on in the same proportions. So it is worked out once and joined to the
-rows, which are numbered inside their source in the order of a hash. The
-numbering runs in hash ranges, so no task sees a whole source.
+With a share of w, row k of a source is due between places ``k/w`` and ``(k+1)/w``
+(proportionate fair scheduling). For two sources that settles every place: of the
+first m rows, the smaller one has m times its share, rounded. More sources are
+joined in pairs, the lightest first, and each pair is mixed in as one source. So a
+row's place follows from its number by a formula with the exact weights, at any
+size of input, and every source stays within two rows of its exact share.
+
+When a source runs out, a new phase begins, in which the others go on in the same
+proportions. The phases are joined to the rows, which are numbered inside their
+source in the order of a hash. The numbering runs in hash ranges, so no task sees
+a whole source.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.common import corpus_table
 
 BLOCK_ROWS = 16
-PERIOD = 1000
-# Sources with a share of their own; all smaller ones together are mixed in as one more source.
+# Sources with a weight of their own; all smaller ones together are mixed in as one more source.
 OWN_SHARES = 64
-# A source's rows are numbered in 2**12 ranges of their hash.
+# A source's rows are numbered in 2**12 ranges of their order.
 RANGE_BITS = 12
 OTHERS = "(others)"
 
-PLAN = ("_mixed string, _phases array<struct<first_block: long, share: long, first_slot: long, period: long, "
-        "slots: array<int>>>")
-
-
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots per period for each weight: at least one each, and in all exactly ``period`` (or one each if more sources)."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {name: free * weight / total for name, weight in weights.items()}
-    shares = {name: 1 + int(value) for name, value in exact.items()}
-    left = period - sum(shares.values())
-    for name in sorted(exact, key=lambda n: (int(exact[n]) - exact[n], n))[:left]:
-        shares[name] += 1
-    return shares
-
-
-def period_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period: released blocks run by earliest deadline."""
-    period = sum(shares.values())
-    releases = sorted((k * period // share, -(-(k + 1) * period // share), name)
-                      for name, share in shares.items() for k in range(share))
-    slots: dict[str, list[int]] = {name: [] for name in shares}
-    waiting: list[tuple[int, str]] = []
-    released = 0
-    for slot in range(period):
-        while released < period and releases[released][0] <= slot:
-            heapq.heappush(waiting, releases[released][1:])
-            released += 1
-        slots[heapq.heappop(waiting)[1]].append(slot)
-    return slots
-
-
-def mixing_plan(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
-    """Per source its phases: from which block on, which slots of which periods it has.
-
-    A phase repeats one pattern while every source has blocks for a full
-    share. Then comes one period in which a source that runs out has a slot for
-    each block it has left.
-    """
-    left = {name: n for name, n in blocks.items() if n}
+PLAN = "_mixed string, _phases array<struct<first_row: long, start: long, path: array<struct<share: double, lesser: boolean>>>>"
+
+
+def pair_paths(weights: dict[str, float]) -> dict[str, list[tuple[float, bool]]]:
+    """For each source the pairs that it is in, from the inmost: the lesser side's share, and whether the source is on it."""
+    paths: dict[str, list[tuple[float, bool]]] = {name: [] for name in weights}
+    heap = [(weight, i, [name]) for i, (name, weight) in enumerate(sorted(weights.items()))]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (lesser, i, few), (greater, _, many) = heapq.heappop(heap), heapq.heappop(heap)
+        for names, side in ((few, True), (many, False)):
+            for name in names:
+                paths[name].append((lesser / (lesser + greater), side))
+        heapq.heappush(heap, (lesser + greater, i, few + many))
+    return paths
+
+
+def rows_among(m: int, share: float, lesser: bool) -> int:
+    """How many of a pair's first ``m`` rows are from the given side."""
+    few = math.floor(m * share + 0.5)
+    return few if lesser else m - few
+
+
+def place_in_pair(k: int, share: float, lesser: bool) -> int:
+    """The place in the pair of row ``k`` of the given side: the last one before which there are at most k of its rows."""
+    near = math.floor((k + 0.5) / (share if lesser else 1 - share)) - 1
+    return near - 1 + sum(rows_among(near + i, share, lesser) <= k for i in range(4))
+
+
+def place_column(number: Column, path: Column) -> Column:
+    """``place_in_pair`` through all pairs of a path, by the same arithmetic."""
+    def outward(k: Column, pair: Column) -> Column:
+        near = F.floor((k + 0.5) / F.when(pair["lesser"], pair["share"]).otherwise(1 - pair["share"])) - 1
+        place = near - 1
+        for i in range(4):
+            few = F.floor((near + i) * pair["share"] + 0.5)
+            place = place + (F.when(pair["lesser"], few).otherwise(near + i - few) <= k).cast("long")
+        return place
+
+    return F.aggregate(path, number.cast("long"), outward)
+
+
+def mixing_plan(rows: dict[str, int], weights: dict[str, float]) -> list[tuple]:
+    """Per source its phases: from which of its rows on, where in the mix the phase starts, and the source's pairs."""
+    left = {name: n for name, n in rows.items() if n}
     done = dict.fromkeys(left, 0)
     phases: dict[str, list[tuple]] = {name: [] for name in left}
-    slot = 0
+    start = 0
     while left:
-        periods = max(1, min(n // shares[name] for name, n in left.items()))
-        now = {name: min(shares[name], n) for name, n in left.items()}
-        period = sum(now.values())
-        for name, slots in period_slots(now).items():
-            phases[name].append((done[name], now[name], slot, period, slots))
-            done[name] += periods * now[name]
-            left[name] -= periods * now[name]
-        slot += periods * period
+        paths = pair_paths({name: weights[name] for name in left})
+        length = None
+        for name, path in paths.items():
+            phases[name].append((done[name], start, path))
+            last = left[name] - 1
+            for pair in path:
+                last = place_in_pair(last, *pair)
+            length = last + 1 if length is None else min(length, last + 1)
+        for name, path in paths.items():
+            taken = length
+            for pair in reversed(path):
+                taken = rows_among(taken, *pair)
+            done[name] += taken
+            left[name] -= taken
+        start += length
         left = {name: n for name, n in left.items() if n}
     return list(phases.items())
 
 
+def numbered(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with ``_number`` from 0 in the group by ``_range`` and ``_order``, and the group's ``_size``."""
+    whole = Window.partitionBy(group)
+    starts = rows.groupBy(group, "_range").count().select(
+        group, "_range", (F.sum("count").over(whole.orderBy("_range")) - F.col("count")).alias("_start"),
+        F.sum("count").over(whole).alias("_size"))
+    number = F.row_number().over(Window.partitionBy(group, "_range").orderBy("_order")) - 1
+    return (rows.withColumn("_number", number).join(starts, [group, "_range"])
+            .withColumn("_number", F.col("_start") + F.col("_number")).drop("_start"))
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """``rows`` with an order in which each source ``_own`` has its share of the rows all along: row k of n is due at k/n to (k+1)/n."""
+    offset = F.pmod(F.xxhash64("_own"), F.lit(1 << 20)) / (1 << 20)
+    return (numbered(rows, "_own")
+            .withColumn("_order", F.floor((F.col("_number") + offset) / F.col("_size") * (1 << 52)))
+            .withColumn("_range", F.shiftright("_order", 52 - RANGE_BITS)).select(*rows.columns))
+
+
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
           power: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``docs`` with ``_mixed``, ``_block`` (in the source) and ``_position`` (in the mix, unique).
+    """``docs`` with ``_mixed``, ``_block`` (of so many rows of the source) and ``_position`` (in the mix, from 0 without gaps).
 
     ``weights`` gives target weights by source; all other sources form one
-    more, weighted by their mean. Without it, the 64 largest sources weigh the
+    more, weighted by their mean, in which each has the share of its size. Without it, the 64 largest sources weigh the
     given power of their size. Every row has a position: none is dropped or
     repeated, and rows without a source belong to the others. An empty table stays empty.
     """
@@ -107,30 +137,22 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col:
     named = F.when(source.isin([n for n in weights if n != OTHERS]), source).otherwise(F.lit(OTHERS))
     # Rows of equal content have equal hashes; which of them comes first makes no difference.
     order = F.xxhash64(F.lit("mix"), *[F.col(c) for c in docs.columns if not c.startswith("_")])
-    ranged = docs.withColumn("_mixed", named).withColumn("_order", order).withColumn(
-        "_range", F.shiftright("_order", 64 - RANGE_BITS))
-
-    counts = ranged.groupBy("_mixed", "_range").count()
-    starts = counts.select("_mixed", "_range", (F.sum("count").over(
-        Window.partitionBy("_mixed").orderBy("_range")) - F.col("count")).alias("_start"))
-    totals = {row["_mixed"]: row["n"] for row in counts.groupBy("_mixed").agg(F.sum("count").alias("n")).collect()}
-    blocks = {name: -(-n // block_rows) for name, n in totals.items()}
-    shares = whole_shares({name: weights[name] for name in blocks}) if blocks else {}
-    plan = docs.sparkSession.createDataFrame(mixing_plan(blocks, shares), PLAN)
-
-    number = F.row_number().over(Window.partitionBy("_mixed", "_range").orderBy("_order")) - 1
-    numbered = (ranged.withColumn("_number", number)
-                .join(starts, ["_mixed", "_range"])
-                .withColumn("_number", F.col("_start") + F.col("_number"))
-                .withColumn("_block", F.floor(F.col("_number") / block_rows)))
+    ranged = (docs.withColumn("_mixed", named).withColumn("_own", F.coalesce(source, F.lit(""))).withColumn("_order", order)
+              .withColumn("_range", F.shiftright("_order", 64 - RANGE_BITS).cast("long")))
+    totals = {row["_mixed"]: row["n"] for row in sizes.groupBy(
+        F.when(F.col("source").isin([n for n in weights if n != OTHERS]), F.col("source")).otherwise(F.lit(OTHERS)).alias("_mixed"))
+        .agg(F.sum("count").alias("n")).collect()}
+    if OTHERS in totals:
+        rest = F.col("_mixed") == OTHERS
+        ranged = ranged.where(~rest).unionByName(spread_evenly(ranged.where(rest)))
+    plan = docs.sparkSession.createDataFrame(mixing_plan(totals, weights), PLAN)
+
     # The plan has a row per named source: at most as many as there are weights.
-    placed = numbered.join(F.broadcast(plan), "_mixed").withColumn(
-        "_phase", F.element_at(F.filter("_phases", lambda p: p["first_block"] <= F.col("_block")), -1))
+    placed = numbered(ranged, "_mixed").join(F.broadcast(plan), "_mixed").withColumn(
+        "_phase", F.element_at(F.filter("_phases", lambda p: p["first_row"] <= F.col("_number")), -1))
     phase = F.col("_phase")
-    in_phase = F.col("_block") - phase["first_block"]
-    slot = (phase["first_slot"] + F.floor(in_phase / phase["share"]) * phase["period"]
-            + F.get(phase["slots"], (in_phase % phase["share"]).cast("int")))
-    return placed.withColumn("_position", slot * block_rows + F.col("_number") % block_rows).select(
+    return placed.withColumn("_block", F.floor(F.col("_number") / block_rows)).withColumn(
+        "_position", phase["start"] + place_column(F.col("_number") - phase["first_row"], phase["path"])).select(
         *docs.columns, "_mixed", "_block", "_position")
 
 
