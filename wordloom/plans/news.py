@@ -72,6 +72,13 @@ def distinct_news(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame
     return news(spark, tables_dir).select(*NEWS_KEY, *cols).dropDuplicates(NEWS_KEY)
 
 
+def latest_headlines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """(article_id, headline, further columns) of each article's latest version, if that has a headline."""
+    latest = news(spark, tables_dir).groupBy("article_id").agg(
+        F.max_by(F.struct("headline", *cols), "ingested_at").alias("version"))
+    return latest.select("article_id", "version.*").where(is_present("headline"))
+
+
 def text_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, sentence and token counts of every distinct headline after ASCII punctuation is deleted."""
     docs = distinct_news(spark, tables_dir, "headline")
