@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.tfidf import Featurizer, TfidfModel
+from wordloom.operators.tfidf import Featurizer, TfidfModel, fit_vocabulary
 
 PROB_FLOOR = 1e-7
 
@@ -79,11 +79,36 @@ class TextClassifier:
     def save(self, spark: SparkSession, path: str) -> None:
         """Model, vocabulary and label table side by side under ``path``."""
         self.model.save(f"{path}/model")
-        self.tfidf.vocabulary(spark).write.parquet(f"{path}/vocabulary")
+        self.tfidf.vocabulary(spark).withColumn("n_docs", F.lit(self.tfidf.n_docs).cast("bigint")).write.parquet(
+            f"{path}/vocabulary")
         labels = [(c, i) for i, c in enumerate(self.class_names)]
         spark.createDataFrame(labels, "class_name string, label int").write.parquet(f"{path}/labels")
 
 
+def load_classifier(spark: SparkSession, path: str, text_col: str) -> TextClassifier:
+    """The classifier that ``TextClassifier.save`` wrote to ``path``; nothing is fitted again."""
+    terms = spark.read.parquet(f"{path}/vocabulary").orderBy("index").collect()
+    labels = spark.read.parquet(f"{path}/labels").orderBy("label").collect()
+    frozen = TfidfModel(terms=tuple(t["term"] for t in terms), df=tuple(t["df"] for t in terms),
+                        total=tuple(t["total"] for t in terms), n_docs=terms[0]["n_docs"])
+    return TextClassifier(frozen, [row["class_name"] for row in labels], LogisticRegressionModel.load(f"{path}/model"),
+                          text_col)
+
+
+def fit_classifier(docs: DataFrame, counts: DataFrame, text_col: str, class_col: str, iterations: int = 20) -> TextClassifier:
+    """Labels, vocabulary, idf and model fitted on ``docs`` alone, which has one row per document.
+
+    ``counts`` (keys..., term, n, copies) are the documents' term counts, with copies 1.
+    """
+    names = [row["class_name"] for row in encode_labels(docs, class_col).orderBy("label").collect()]
+    if not names:
+        raise ValueError("no documents to train on")
+    weighted = docs.select(text_col, label_of(names, class_col).alias("label"), F.lit(1).alias("train_weight"),
+                           F.lit(0).alias("test_weight"))
+    return train_classifier(weighted, fit_vocabulary(counts, docs.count()), names, text_col, epochs=1,
+                            iterations_per_epoch=iterations)
+
+
 def _fit(train: DataFrame, iterations: int, reg_param: float, label_col: str, weight_col: str) -> LogisticRegressionModel:
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, weightCol=weight_col,
                             family="multinomial", maxIter=iterations, regParam=reg_param,

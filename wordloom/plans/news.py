@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.missing import NULL_MARKERS, is_present
-from wordloom.functions.text import normalize_label, normalize_lang, strip_ascii_punctuation, term_tokens, treebank_tokens
+from wordloom.functions.text import (normalize_label, normalize_lang, strip_ascii_punctuation, term_tokens, treebank_tokens,
+                                     whitespace_pieces)
 from wordloom.functions.time import utc_date
 from wordloom.operators import language as lang_ops
 from wordloom.operators import profile as prof
@@ -115,6 +116,27 @@ def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_sentences_op(docs, read_table(spark, tables_dir, "abbreviations"), NEWS_KEY, "headline")
 
 
+def news_sentence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per news item version: real sentences of headline and teaser, and how long the teaser's are in words.
+
+    Punctuation is still in place, unlike in ``text_counts``. A missing text gives null, a blank one 0.
+    """
+    docs = distinct_news(spark, tables_dir, "headline", "short_description")
+    texts = docs.select(*NEWS_KEY, F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in
+                                                       ("headline", "short_description")])).alias("t")).select(*NEWS_KEY, "t.*")
+    found = split_sentences_op(spread(texts), read_table(spark, tables_dir, "abbreviations"), [*NEWS_KEY, "field"], "text")
+    words = F.when(F.col("field") == "short_description", F.size(whitespace_pieces("sentence")))
+    counts = found.groupBy(*NEWS_KEY).agg(
+        F.count_if(F.col("field") == "headline").alias("headline_sentences"), F.count(words).alias("description_sentences"),
+        F.sum(words).alias("description_words"), F.max(words).alias("longest_sentence"))
+    number = lambda column, text: F.when(is_present(text), F.coalesce(column, F.lit(0))).cast("int").alias(column)
+    return docs.join(counts, NEWS_KEY, "left").select(
+        *NEWS_KEY, number("headline_sentences", "headline"),
+        *[number(c, "short_description") for c in ("description_sentences", "description_words", "longest_sentence")],
+        F.when(is_present("short_description"), F.try_divide("description_words", "description_sentences"))
+        .alias("words_per_sentence"))
+
+
 def language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per detected language: headline count, mean and maximum word count."""
     rows = news_profile_corpus(spark, tables_dir)
@@ -358,3 +380,20 @@ WITH names AS (
   FROM news_articles WHERE authors IS NOT NULL)
 SELECT trim(author) AS author, category, count(DISTINCT article_id) AS n_articles
 FROM names WHERE trim(author) <> '' GROUP BY ALL"""
+
+_FIELDS = f"""
+SELECT DISTINCT {S.NEWS_DOC_KEY} || '/h' AS doc_key, headline AS text FROM news_articles
+UNION ALL SELECT DISTINCT {S.NEWS_DOC_KEY} || '/d', short_description FROM news_articles"""
+
+SENTENCE_PROFILE_SQL = f"""
+WITH found AS (SELECT doc_key, count(*) AS n, sum(len(regexp_extract_all(sentence, '[^{S.WS}]+'))) AS words,
+                      max(len(regexp_extract_all(sentence, '[^{S.WS}]+'))) AS longest
+               FROM ({S.sentences(_FIELDS, 'doc_key', 'text')}) GROUP BY doc_key),
+items AS (SELECT DISTINCT {S.NEWS_DOC_KEY} AS doc_key, article_id, ingested_at, {S.present('headline')} AS has_headline,
+                 {S.present('short_description')} AS has_description FROM news_articles)
+SELECT article_id, ingested_at, CASE WHEN has_headline THEN coalesce(h.n, 0) END AS headline_sentences,
+       CASE WHEN has_description THEN coalesce(d.n, 0) END AS description_sentences,
+       CASE WHEN has_description THEN coalesce(d.words, 0) END AS description_words,
+       CASE WHEN has_description THEN coalesce(d.longest, 0) END AS longest_sentence,
+       CASE WHEN has_description THEN d.words / d.n END AS words_per_sentence
+FROM items LEFT JOIN found h ON h.doc_key = items.doc_key || '/h' LEFT JOIN found d ON d.doc_key = items.doc_key || '/d'"""

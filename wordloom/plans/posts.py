@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.missing import is_missing, is_present
+from wordloom.functions.time import utc_month
 from wordloom.operators import classify, lexicon, metrics, split, tfidf
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import fitted
@@ -314,6 +315,24 @@ def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("n") / F.sum("n").over(Window.partitionBy("sentiment"))).alias("share"))
 
 
+def post_channel_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and month how often the human label equals the lexicon's, and the change since the channel's last month."""
+    rows = drop_incomplete(spark, tables_dir)
+    docs = tfidf.documents(rows, KEY, "text", ("sentiment", "channel", "posted_at"))
+    pol = polarity_of(spark, tables_dir, docs, KEY, "text")
+    labelled = docs.join(pol, KEY).select("channel", utc_month("posted_at").alias("month"), "copies",
+                                          F.col("sentiment").alias("human"), lexicon.polarity_label("polarity").alias("lexicon"))
+    count = lambda condition: F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    months = labelled.groupBy("channel", "month").agg(
+        F.sum("copies").alias("n_rows"), count(F.col("human") == F.col("lexicon")).alias("n_agree"),
+        *[count(F.col(who) == label).alias(f"{who}_{label.lower()}") for who in ("human", "lexicon")
+          for label in ("Positive", "Negative")])
+    agreement = F.col("n_agree") / F.col("n_rows")
+    change = agreement - F.lag(agreement).over(Window.partitionBy("channel").orderBy("month"))
+    return months.select("channel", "month", "n_rows", "n_agree", agreement.alias("agreement"), "human_positive",
+                         "human_negative", "lexicon_positive", "lexicon_negative", change.alias("change"))
+
+
 def model_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (model class, lexicon label) pairs over distinct complete posts."""
     scored = _scored_posts(spark, tables_dir).select("post_id", "text", "predicted_class")
@@ -383,3 +402,17 @@ WITH rows AS (
   FROM ({S.COMPLETE_POSTS}) c JOIN ({S.polarity_sql(S.POST_DOCS, 'post_id', 'text')}) p USING (post_id)),
 pairs AS (SELECT sentiment, lexicon_label, count(*) AS n FROM rows GROUP BY ALL)
 SELECT sentiment, lexicon_label, n, n / sum(n) OVER (PARTITION BY sentiment) AS share FROM pairs"""
+
+CHANNEL_SENTIMENT_SQL = f"""
+WITH rows AS (
+  SELECT c.channel, CAST(date_trunc('month', timezone('UTC', c.posted_at)) AS DATE) AS month, c.sentiment AS human,
+         {S.polarity_label_sql('p.polarity')} AS lexicon
+  FROM ({S.COMPLETE_POSTS}) c JOIN ({S.polarity_sql(S.POST_DOCS, 'post_id', 'text')}) p USING (post_id)),
+months AS (
+  SELECT channel, month, count(*) AS n_rows, count(*) FILTER (WHERE human = lexicon) AS n_agree,
+         count(*) FILTER (WHERE human = 'Positive') AS human_positive, count(*) FILTER (WHERE human = 'Negative') AS human_negative,
+         count(*) FILTER (WHERE lexicon = 'Positive') AS lexicon_positive, count(*) FILTER (WHERE lexicon = 'Negative') AS lexicon_negative
+  FROM rows GROUP BY ALL)
+SELECT channel, month, n_rows, n_agree, n_agree / n_rows AS agreement, human_positive, human_negative, lexicon_positive,
+       lexicon_negative, n_agree / n_rows - lag(n_agree / n_rows) OVER (PARTITION BY channel ORDER BY month) AS change
+FROM months"""
