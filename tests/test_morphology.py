@@ -92,6 +92,13 @@ def test_jvm_snowball_matches_python_helper(spark, sf01):
     assert all(r.stem == stemmers.german_stem(r.word) for r in rows)
 
 
-@pytest.mark.parametrize("word, stem", [("are", "ar"), ("conformabli", "conform"), ("ice", "ic")])
-def test_porter_as_published(word, stem):
+@pytest.mark.parametrize("word, stem", [
+    ("sky", "sky"), ("skies", "sky"), ("dying", "die"), ("lying", "lie"), ("tying", "tie"), ("innings", "inning"),
+    ("outings", "outing"), ("cannings", "canning"), ("news", "news"), ("inning", "inning"), ("outing", "outing"),
+    ("canning", "canning"), ("howe", "howe"), ("proceed", "proceed"), ("exceed", "exceed"), ("succeed", "succeed"),
+    ("ties", "tie"), ("cries", "cri"), ("died", "die"), ("cried", "cri"), ("by", "by"), ("say", "say"), ("happy", "happi"),
+    ("are", "are"), ("using", "use"), ("possibly", "possibl"), ("conformabli", "conform"), ("hopefully", "hope"), ("geology", "geolog"),
+    ("analogy", "analog"), ("pedagogy", "pedagogi"), ("radically", "radic"), ("OF", "of")])
+def test_porter(word, stem):
+    """Porter's algorithm with the usual exceptions and extensions."""
     assert stemmers.porter_stem(word) == stem

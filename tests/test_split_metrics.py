@@ -40,6 +40,15 @@ def test_assignment_meets_quotas_and_ignores_partitioning(spark, monkeypatch):
     assert all(0 <= r.test_copies <= r.copies for r in first)
 
 
+def test_membership_does_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    docs = docs_frame(spark, 3)
+    found = []
+    for per_bucket in (10**9, docs.count() / 4, docs.count() / 64):
+        monkeypatch.setattr(split, "DOCS_PER_BUCKET", per_bucket)
+        found.append(sorted(map(tuple, split.assign_split(docs, "id").collect())))
+    assert found[0] == found[1] == found[2]
+
+
 def test_split_rows_has_one_row_per_input_row(spark):
     assigned = spark.createDataFrame([(1, 0, 3, 1), (2, 0, 1, 0), (3, 1, 25_000, 7)],
                                      "id long, label int, copies long, test_copies long")

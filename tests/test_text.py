@@ -96,3 +96,11 @@ def test_treebank_tokens(spark):
 
 def test_polarity_tokens(spark):
     assert one(spark, "Not GOOD!! it's", X.polarity_tokens) == ["not", "good", "!", "!", "it's"]
+
+
+@pytest.mark.parametrize("word", ["a", "né", "𐐨𐐩", "a𐐨b𐐩"])
+def test_word_ngrams_in_any_script(spark, word):
+    """Three grams per letter and one more, also for letters beyond U+FFFF."""
+    padded = f" {word} "
+    expected = [padded[i:i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1) if padded[i:i + n] != " "]
+    assert sorted(one(spark, word, X.word_ngrams)) == sorted(expected) and len(expected) == 3 * len(word) + 1

@@ -21,8 +21,8 @@ def cosine(a, b):
 def test_word_vectors_cover_repeat_and_capture_context(spark, sf001):
     rows = news.news(spark, sf001).where(F.col("headline").isNotNull())
     sentences = rows.select(treebank_tokens(F.lower("headline")).alias("tokens")).cache()
-    first = {r.word: r.vector for r in embeddings.word_vectors(embeddings.train_word_vectors(sentences)).collect()}
-    second = {r.word: r.vector for r in embeddings.word_vectors(embeddings.train_word_vectors(sentences)).collect()}
+    first = {r.word: r.vector for r in embeddings.train_word_vectors(sentences).collect()}
+    second = {r.word: r.vector for r in embeddings.train_word_vectors(sentences).collect()}
     assert first == second
     token_lists = [r.tokens for r in sentences.collect()]
     assert {t for ts in token_lists for t in ts} == set(first)
@@ -32,7 +32,7 @@ def test_word_vectors_cover_repeat_and_capture_context(spark, sf001):
     rng = random.Random(7)
     words = sorted(first)
     far = [cosine(first[rng.choice(words)], first[rng.choice(words)]) for _ in range(len(near))]
-    assert sum(near) / len(near) > sum(far) / len(far)
+    assert sum(near) / len(near) > sum(far) / len(far) + 0.1
 
 
 def test_tagging_rules(spark):

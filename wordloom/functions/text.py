@@ -147,9 +147,11 @@ def word_ngrams(word: Column | str) -> Column:
     """Character 1-, 2- and 3-grams of one word padded with a space on both sides, lone space excluded."""
     w = _col(word)
     padded = F.concat(F.lit(" "), w, F.lit(" "))
+    # A look-ahead is also tried inside a character beyond U+FFFF, at its second half.
+    start = r"[^\x{DC00}-\x{DFFF}]"
     return F.concat(F.regexp_extract_all(w, F.lit("(.)"), 1),
-                    F.regexp_extract_all(padded, F.lit("(?=(..))"), 1),
-                    F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
+                    F.regexp_extract_all(padded, F.lit(f"(?=({start}.))"), 1),
+                    F.regexp_extract_all(padded, F.lit(f"(?=({start}..))"), 1))
 
 
 # Treebank-style tokenization, as an ordered list of (pattern, replacement)

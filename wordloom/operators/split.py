@@ -10,7 +10,7 @@ document key, so the split depends only on the seed and the keys, never on
 partitioning. The first ``test_k`` rows in that order are the test rows.
 
 To avoid putting a whole class into one task, the order is (bucket, hash,
-key) with ``bucket = hash mod B``: per-bucket counts (K x B small rows) give
+key), where bucket b of B holds the b-th stretch of hashes, so the order is the same for any B: per-bucket counts (K x B small rows) give
 each bucket's starting offset, and a running sum inside each (class, bucket)
 window gives each document's offset. Repeated documents arrive as one row
 with a ``copies`` count; a document straddling the boundary is split
@@ -66,7 +66,8 @@ def assign_split(docs: DataFrame, key_col: str, label_col: str = "label", copies
     buckets = max(1, math.ceil(n_docs / DOCS_PER_BUCKET))
 
     h = F.xxhash64(F.lit(seed), F.col(key_col))
-    keyed = docs.select(key_col, label_col, copies_col, h.alias("_h"), F.pmod(h, F.lit(buckets)).alias("_b"))
+    keyed = docs.select(key_col, label_col, copies_col, h.alias("_h"),
+                        F.floor((h.cast("double") / 2.0**64 + 0.5) * buckets).alias("_b"))
     test_quota = F.element_at(
         F.create_map(*[x for k, (_, t) in sorted(quotas.items()) for x in (F.lit(k), F.lit(t))]), F.col(label_col))
 

@@ -31,7 +31,7 @@ def news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def news_language_model(spark: SparkSession, tables_dir: str) -> lang_ops.LanguageProfiles:
     """Profiles fitted on every news row with a present headline and a declared language."""
-    return fitted(spark, tables_dir, "news_language_model",
+    return fitted(spark, tables_dir, "news_articles", "news_language_model",
                   lambda: lang_ops.fit_language_profiles(news(spark, tables_dir), "headline", "feed_lang"))
 
 
@@ -60,7 +60,7 @@ def news_profile_corpus(spark: SparkSession, tables_dir: str, output_path: str |
     if output_path is not None:
         profiled_news(spark, tables_dir).write.parquet(output_path)
         return spark.read.parquet(output_path)
-    return fitted(spark, tables_dir, "news_profile_corpus",
+    return fitted(spark, tables_dir, "news_articles", "news_profile_corpus",
                   lambda: materialize(profiled_news(spark, tables_dir), "news_profile_corpus"))
 
 

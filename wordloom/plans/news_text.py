@@ -65,7 +65,7 @@ def headline_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
         n_docs = news_plans.news(spark, tables_dir).where(is_present("headline")).count()
         model = tfidf.fit_vocabulary(counts, n_docs)
         return tfidf.tfidf_weights(counts, model, NEWS_KEY, carry=("category", "copies"))
-    return fitted(spark, tables_dir, "headline_weights", fit)
+    return fitted(spark, tables_dir, "news_articles", "headline_weights", fit)
 
 
 def top_terms_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -191,17 +191,12 @@ def lemmatize_news_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Word vectors ---------------------------------------------------------------------
 
 
-def headline_vectors_model(spark: SparkSession, tables_dir: str):
+def train_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10-dimensional skip-gram vectors of the lower-cased headline tokens, trained once per session."""
     def fit():
         rows = spread(news_plans.news(spark, tables_dir).where(is_present("headline")))
-        sentences = rows.select(treebank_tokens(F.lower("headline")).alias("tokens"))
-        return embeddings.train_word_vectors(sentences)
-    return fitted(spark, tables_dir, "headline_word_vectors", fit)
-
-
-def train_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """10-dimensional skip-gram vectors of the lower-cased headline tokens."""
-    return embeddings.word_vectors(headline_vectors_model(spark, tables_dir))
+        return embeddings.train_word_vectors(rows.select(treebank_tokens(F.lower("headline")).alias("tokens")))
+    return fitted(spark, tables_dir, "news_articles", "headline_word_vectors", fit)
 
 
 def token_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,8 +219,7 @@ def sentence_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Train on the lower-cased forms of exactly the tokens that are tagged, so every token has a vector
     # (tokenizing the lower-cased sentence can split differently, since some rules look at capitals).
     lowered = F.transform(treebank_tokens("sentence"), lambda t: F.lower(t))
-    model = embeddings.train_word_vectors(sentences.select(lowered.alias("tokens")))
-    vectors = embeddings.word_vectors(model).withColumnRenamed("word", "word_lower")
+    vectors = embeddings.train_word_vectors(sentences.select(lowered.alias("tokens"))).withColumnRenamed("word", "word_lower")
     out = lookup_join(tagged.withColumn("word_lower", F.lower("token")), vectors, "word_lower", "left")
     return out.select(*keys, F.col("pos").cast("int"), "token", "tag", "vector")
 

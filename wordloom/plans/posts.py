@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.missing import is_missing, is_present
+from wordloom.functions.text import term_tokens
 from wordloom.functions.time import utc_month
-from wordloom.operators import classify, lexicon, metrics, split, tfidf
+from wordloom.operators import classify, embeddings, lexicon, metrics, split, tfidf
+from wordloom.operators.neighbours import nearest_words
+from wordloom.operators.partitioning import spread
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import fitted
 from wordloom.session import materialize, scratch_path
@@ -70,7 +73,7 @@ def class_names(spark: SparkSession, tables_dir: str) -> list[str]:
         if len(rows) > 10_000:
             raise ValueError("too many sentiment classes")
         return [r["class_name"] for r in rows]
-    return fitted(spark, tables_dir, "class_names", fit)
+    return fitted(spark, tables_dir, "sentiment_posts", "class_names", fit)
 
 
 def post_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def post_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, term, n, copies), written once per session: the vocabulary fit and the weights share it."""
-    return fitted(spark, tables_dir, "post_term_counts",
+    return fitted(spark, tables_dir, "sentiment_posts", "post_term_counts",
                   lambda: materialize(tfidf.term_counts(post_documents(spark, tables_dir), KEY, "text"),
                                       "post_term_counts"))
 
@@ -94,7 +97,7 @@ def tfidf_model(spark: SparkSession, tables_dir: str) -> tfidf.TfidfModel:
     def fit():
         n_docs = drop_incomplete(spark, tables_dir).count()
         return tfidf.fit_vocabulary(post_term_counts(spark, tables_dir), n_docs)
-    return fitted(spark, tables_dir, "tfidf_model", fit)
+    return fitted(spark, tables_dir, "sentiment_posts", "tfidf_model", fit)
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +142,7 @@ def split_assignment(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
         assigned = split.assign_split(docs.select("post_id", "label", "copies"), "post_id", seed=seed)
         return materialize(docs.select("post_id", "text").join(assigned, "post_id")
                            .select("post_id", "text", "label", "copies", "test_copies"), "split_assignment")
-    return fitted(spark, tables_dir, f"split_assignment_{seed}", build)
+    return fitted(spark, tables_dir, "sentiment_posts", f"split_assignment_{seed}", build)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +167,7 @@ def sentiment_model(spark: SparkSession, tables_dir: str) -> SentimentArtifacts:
         path = scratch_path(spark, "sentiment_model")
         clf.save(spark, path)
         return SentimentArtifacts(clf, path)
-    return fitted(spark, tables_dir, "sentiment_model", fit)
+    return fitted(spark, tables_dir, "sentiment_posts", "sentiment_model", fit)
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +192,7 @@ def _scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     def score():
         clf = sentiment_model(spark, tables_dir).classifier
         return materialize(clf.predict(split_assignment(spark, tables_dir)), "scored_posts")
-    return fitted(spark, tables_dir, "scored_posts", score)
+    return fitted(spark, tables_dir, "sentiment_posts", "scored_posts", score)
 
 
 def predict_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +308,31 @@ def lexicon_emotion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("post_id", lexicon.polarity_label("polarity").alias("sentiment"), "emotions"))
 
 
+def lexicon_expansion(spark: SparkSession, tables_dir: str, k: int = 10, min_count: int = 5) -> DataFrame:
+    """Words that the polarity lexicon lacks, with the mean polarity of the ``k`` listed words used most like them.
+
+    Words are compared by skip-gram vectors trained on the posts. Modifiers and words seen less than
+    ``min_count`` times aren't proposed.
+    """
+    docs = spread(distinct_posts(spark, tables_dir).where(is_present("text")))
+    sentences = materialize(docs.select(term_tokens("text").alias("tokens")), "post_sentences")
+    vectors = embeddings.train_word_vectors(sentences)
+    pol, mods, _, _ = _lexicon_tables(spark, tables_dir)
+    known = materialize(vectors.join(pol.where(~F.col("is_modifier")).select("word", "polarity"), "word"), "known_words")
+    counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"))
+    listed = pol.select("word").union(mods.select("word"))
+    candidates = materialize(vectors.join(counts.where(F.col("n_occurrences") >= min_count), "word")
+                             .join(listed, "word", "left_anti"), "candidate_words")
+    near = materialize(nearest_words(candidates, known, k), "nearest_words")
+    # Polarities are decimals with few digits: summed as such, the mean is exact.
+    polarity = (near.select("word", F.explode("neighbours").alias("neighbour"))
+                .join(known.select(F.col("word").alias("neighbour"), F.col("polarity").cast("decimal(18,9)")), "neighbour")
+                .groupBy("word").agg((F.sum("polarity").cast("double") / F.count(F.lit(1))).alias("polarity")))
+    return candidates.select("word", "n_occurrences").join(near, "word", "left").join(polarity, "word", "left").select(
+        "word", "n_occurrences", F.coalesce("neighbours", F.array().cast("array<string>")).alias("neighbours"),
+        "similarity", "polarity")
+
+
 def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (human label, lexicon label) pairs over complete-post rows, with shares per human label."""
     docs = post_documents(spark, tables_dir)
