@@ -6,7 +6,11 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string, key string, row long"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, _row string, key string, row long, "
+          "_row_id long, _stratum string, _measures string, _kept string, _order long, _number long, _own string, _position long")
+
+# Columns of the user's own that are named like internal ones.
+OWN = (7, "own", "own", "own", 5, 3, "own", 4)
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +28,8 @@ def rows():
                 changed[pick.randrange(len(changed))] = pick.choice(words)
             texts.append(" ".join(changed))
     texts += [base[2], base[2].replace(" ", "  "), base[4].upper(), text(30) + " " + base[3][:700], "ab" * 700]
-    made = [(i, t, "en", f"s{i % 3}", 0, "x", "k", 1) for i, t in enumerate(texts)]
-    return made + [made[6], (None, base[1], None, None, None, None, None, None), (None, None, None, None, None, None, None, None)]
+    made = [(i, t, "en", f"s{i % 3}", 0, "x", "k", 1, *OWN) for i, t in enumerate(texts)]
+    return made + [made[6], (None, base[1], None, None, None, None, None, None, *OWN), (None,) * 16]
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,17 @@ def test_exact_copies(docs, no_docs, rows, weak):
         assert exact_dedup.grouped_copies(no_docs).count() == 0
 
 
+def test_chunks_fall_into_step_again(spark):
+    """After an insertion at the front most chunks are the same, in any script."""
+    pick = random.Random(8)
+    for letters in ("abcdefghilmnoprstu", "абвгдеиклмнопрстуя", "日本語中文字書人大小山川"):
+        text = "".join(pick.choices(letters, k=30_000))
+        rows = spark.createDataFrame([(text,), ("Something new" + text,)], "text string")
+        old, new = (r.chunks for r in rows.select(exact_dedup.chunks_of(F.col("text")).alias("chunks")).collect())
+        assert "".join(old).encode("latin-1").decode() == text
+        assert len(set(old) & set(new)) >= 0.9 * len(old) and len(old) > 15
+
+
 def shingles(text, n):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
@@ -157,6 +168,15 @@ def test_archives_are_a_round_trip(spark, tmp_path):
     assert {r.refers_to.split(":")[2] for r in got if r.refers_to} == {"1", "3"}
 
 
+def test_long_records_get_their_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 10_000)
+    pages = [(i, None, "x" * (4000 if i % 5 == 0 else 9)) for i in range(20)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(warc.with_revisits(table, "page_id", "html", at_least=5000), str(tmp_path / "w"), 10)
+    got = warc.read_archives(spark, str(tmp_path / "w")).groupBy("archive").agg(F.count("*"), F.max("payload_bytes")).collect()
+    assert sorted(tuple(r)[1:] for r in got if r[2]) == [(2, 4000), (2, 4000), (6, 9), (10, 9)]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_recovers_later_records(packed):
     """Deliberately damaged archives: bytes changed in the second record, and rubbish before the fourth."""

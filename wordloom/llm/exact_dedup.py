@@ -1,7 +1,7 @@
 """Exact duplicates by recipes of content-defined chunks.
 
-A text without its white space is cut where its own characters say so, and each
-chunk is replaced by a 64-bit identifier. The text's recipe, the ordered list of
+A text without its white space is cut where its own bytes say so, in any script, and after
+an insertion the cuts soon fall on the same places again. Each chunk is replaced by a 64-bit identifier. The text's recipe, the ordered list of
 identifiers, is some hundred times shorter, and only recipes are compared. The
 identifiers are verified: every distinct chunk travels once, to find identifiers
 that stand for different chunks. Recipes holding such an identifier are told
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from wordloom.llm.common import corpus_table, materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# At least 512 characters, on to the next vowel before one of these consonants, 4096 at most.
-CHUNK = r"(?s).{512,4094}?[aeiou][lmnr]|.{1,4096}"
+# At least 128 bytes, on to the end of the next six odd ones in a row, 4096 at most; some 400 on average.
+ODD_BYTE = "[" + "".join(f"\\x{byte:02x}" for byte in range(1, 256, 2)) + "]"
+CHUNK = f"(?s).{{128,4090}}?{ODD_BYTE}{{6}}|.{{1,4096}}"
 
 
 def without_blanks(text: Column) -> Column:
@@ -29,18 +30,18 @@ def without_blanks(text: Column) -> Column:
 
 
 def chunks_of(text: Column) -> Column:
-    """The text as an array of chunks whose ends depend on the characters around them; empty for an empty text."""
-    return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
+    """The text's bytes, a character each, as an array of chunks whose ends depend on what stands there; empty for an empty text."""
+    return F.regexp_extract_all(F.decode(F.encode(text, "UTF-8"), "ISO-8859-1"), F.lit(CHUNK), F.lit(0))
 
 
 def chunk_identifier(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def with_recipes(docs: DataFrame, id_col: str, text_col: str, identifier=chunk_identifier) -> DataFrame:
+def with_recipes(docs: DataFrame, id_col: str, text_col: str, identifier=chunk_identifier,
+                 row_id: Column | None = None) -> DataFrame:
     """(row_id, doc_id, n_chars, sha256, recipe) per row, written once; ``row_id`` tells repeated rows apart."""
-    row_id = F.col("_row_id") if "_row_id" in docs.columns else F.monotonically_increasing_id()
-    bare = docs.select(row_id.alias("row_id"), F.col(id_col).alias("doc_id"),
+    bare = docs.select((F.monotonically_increasing_id() if row_id is None else row_id).alias("row_id"), F.col(id_col).alias("doc_id"),
                        F.coalesce(F.char_length(text_col), F.lit(0)).alias("n_chars"),
                        without_blanks(F.col(text_col)).alias("bare"))
     return materialize(bare.select("row_id", "doc_id", "n_chars", F.sha2("bare", 256).alias("sha256"),
@@ -55,14 +56,14 @@ def ambiguous_identifiers(docs: DataFrame, text_col: str, identifier=chunk_ident
 
 
 def grouped_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   identifier=chunk_identifier) -> DataFrame:
+                   identifier=chunk_identifier, row_id: Column | None = None) -> DataFrame:
     """Per row: the row that stays for its text, the group's size, and whether it is that row.
 
     Texts are equal when they are identical without their white space; null
     counts as empty. The row with the most characters stays, then the one with the
     smallest id (null last); of repeated rows exactly one stays.
     """
-    recipes = with_recipes(docs, id_col, text_col, identifier)
+    recipes = with_recipes(docs, id_col, text_col, identifier, row_id)
     ambiguous = materialize(ambiguous_identifiers(docs, text_col, identifier), "ambiguous-chunks")
     proof = F.lit("")
     if not ambiguous.isEmpty():
@@ -83,9 +84,10 @@ def grouped_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of equal texts, columns as they came."""
-    tagged = materialize(docs.withColumn("_row_id", F.monotonically_increasing_id()), "tagged")
-    dropped = grouped_copies(tagged).where(~F.col("kept")).select(F.col("row_id").alias("_row_id"))
-    return tagged.join(dropped, "_row_id", "left_anti").select(*docs.columns)
+    tagged = materialize(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")), "tagged")
+    rows = tagged.select("row_id", "doc.doc_id", "doc.text")
+    dropped = grouped_copies(rows, row_id=F.col("row_id")).where(~F.col("kept")).select("row_id")
+    return tagged.join(dropped, "row_id", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,8 +143,9 @@ def judged(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", into:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their columns as they came."""
-    measured = materialize(with_measures(docs), "quality-measured")
-    return judged(measured, safe_cutoffs(measured, labels)).where("_kept").select(*docs.columns)
+    rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("doc"))
+    measured = materialize(with_measures(rows).drop("text"), "quality-measured")
+    return judged(measured, safe_cutoffs(measured, labels)).where("_kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

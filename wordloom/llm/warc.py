@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC records and reading archives back, damaged ones too.
 
-Archives are ``.warc.gz`` files with one gzip member per record, written by
-Spark's own file committer to any file system it knows, so a task that is run
-again leaves no second copy. The reader checks each record; after a failed check
+Archives have the ``.warc.gz`` format with one gzip member per record. Spark's own file
+committer writes them to any file system it knows, so a task that is run
+again leaves no second copy; it also names them, so they end in ``.txt``. The reader checks each record; after a failed check
 it searches for the next member or version line that starts a valid
 record, goes on there, and reports the bytes in between as a gap.
 """
@@ -30,6 +30,9 @@ MEMBER_BYTES = (1 << 24) - 1
 MEMBER_START = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 RECORDS_PER_FILE = 5000
+# Spark reads whole files of up to 2 GiB, so long records go to files of their own, with fewer in each.
+FILE_BYTES = 1 << 30
+READ_BYTES = 1 << 16
 
 RECORDS = ("archive string, offset long, length long, kind string, record_type string, record_id string, "
            "refers_to string, target string, payload_bytes long, payload_digest string, payload binary, problem string")
@@ -97,14 +100,18 @@ def read_member(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record in the gzip members from ``at`` on, and where they end; None if there is no valid one."""
     record = b""
     while data.startswith(MEMBER_START, at):
-        unpack = zlib.decompressobj(31)
+        unpack, parts = zlib.decompressobj(31), [record]
         try:
-            record += unpack.decompress(memoryview(data)[at:])
+            # In slices, as the unpacker copies whatever it is given beyond the member's end.
+            while not unpack.eof and at < len(data):
+                parts.append(unpack.decompress(data[at:at + READ_BYTES]))
+                at = min(at + READ_BYTES, len(data))
         except zlib.error:
             return None
+        record = b"".join(parts)
         if not unpack.eof or not VERSION_LINE.match(record):
             return None
-        at = len(data) - len(unpack.unused_data)
+        at -= len(unpack.unused_data)
         if (found := parse_record(record)) and found[1] == len(record):
             return found[0], at
         if len(record) % MEMBER_BYTES:
@@ -130,7 +137,7 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
 
 
 def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write rows of (record_id, target, payload, refers_to) as archives under ``path``."""
+    """Write rows of (record_id, target, payload, refers_to) as archives under ``path``, beside those already there."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,9 +146,16 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
             # The file writer puts the members' last byte, always zero, back as the end of the line.
             yield pa.RecordBatch.from_arrays([pa.array([m[:-1] for m in packed], pa.binary())], ["member"])
 
-    (pages.select("record_id", "target", F.col("payload").cast("binary").alias("payload"), "refers_to")
-     .mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+    rows = pages.select("record_id", "target", F.col("payload").cast("binary").alias("payload"), "refers_to")
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    short = size <= FILE_BYTES // records_per_file
+    longest = rows.where(~short).agg(F.max(size)).first()[0]
+    groups = [(rows.where(short), records_per_file)]
+    if longest:
+        groups.append((rows.where(~short), max(1, FILE_BYTES // longest)))
+    for group, per_file in groups:
+        (group.mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
+         .write.mode("append").option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path))
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -174,10 +188,11 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str, at_least: int
 
     Null payloads are empty ones. Of repeated rows one is written in full; rows without an id come last.
     """
-    tagged = materialize(pages.withColumn("_row_id", F.monotonically_increasing_id()), "pages")
-    payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
+    tagged = materialize(pages.select(F.col(id_col).alias("page"), F.col("url").alias("target"), F.col(payload_col).alias("text"),
+                                      F.monotonically_increasing_id().alias("_row_id")), "pages")
+    payload = F.coalesce("text", F.lit("")).cast("binary")
     name = lambda page, row: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), row)
-    keys = tagged.select("_row_id", F.col(id_col).alias("page"), F.sha2(payload, 256).alias("digest"),
+    keys = tagged.select("_row_id", "page", F.sha2(payload, 256).alias("digest"),
                          (F.octet_length(payload) >= at_least).alias("shared")).where("shared")
     first = materialize(keys.groupBy("digest").agg(
         F.min(F.struct(F.col("page").isNull().alias("no_id"), "page", "_row_id")).alias("first"),
@@ -185,8 +200,7 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str, at_least: int
     revisits = keys.join(first, "digest").where(F.col("_row_id") != F.col("first._row_id")).select(
         "_row_id", name(F.col("first.page"), F.col("first._row_id")).alias("refers_to"))
     return tagged.join(revisits, "_row_id", "left").select(
-        name(F.col(id_col), F.col("_row_id")).alias("record_id"), F.col("url").alias("target"),
-        payload.alias("payload"), "refers_to")
+        name(F.col("page"), F.col("_row_id")).alias("record_id"), "target", payload.alias("payload"), "refers_to")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
