@@ -129,26 +129,40 @@ def test_every_source_keeps_within_two_rows_of_its_share(weights):
         assert sum(taken.values()) == m
 
 
+def test_earliest_deadline_first(spark):
+    """Equal to a plain scheduler, and every row has its place between its release and its deadline."""
+    pick = random.Random(6)
+    cases = [[1], [5, 0, 3], [1, 1, 1], [1000, 1, 23]] + [[pick.choice([0, 1, 2, 7, 30]) for _ in range(9)] + [1] for _ in range(20)]
+    table = spark.createDataFrame([(i, q, sum(q)) for i, q in enumerate(cases)], "id int, quotas array<long>, length long")
+    for row in table.select("*", mixing.earliest_deadline_first(F.col("quotas"), F.col("length")).alias("places")).collect():
+        taken, n = [0] * len(row.quotas), row.length
+        for place, got in enumerate(row.places):
+            released = [(-(-(k + 1) * n // q), i, k) for i, (k, q) in enumerate(zip(taken, row.quotas)) if k < q and k * n // q <= place]
+            deadline, source, k = min(released)
+            assert tuple(got) == (source, k) and place < deadline
+            taken[source] += 1
+        assert taken == row.quotas
+
+
 def test_mixed_positions(spark):
     """Shares hold until a source runs out; sources without a weight share evenly in what is theirs."""
     sizes = {"a": 3000, "b": 700, "x": 400, "y": 100, None: 50}
     docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
-    got = sorted((r._position, r.source or "") for r in mixing.mixed(docs, {"a": 0.897, "b": 0.103}).collect())
+    got = sorted((r.position, r.doc.source or "") for r in mixing.mixed(docs, {"a": 0.897, "b": 0.103}).collect())
     assert [place for place, _ in got] == list(range(4250))
     order = [source for _, source in got]
     others = [s for s in order if s in ("x", "y", "")]
     for m in range(1200):
-        assert abs(order[:m].count("a") - m * 0.897 / 1.5) < 2
-        assert abs(order[:m].count("b") - m * 0.103 / 1.5) < 2
+        assert abs(order[:m].count("a") - m * 0.897 / 1.5) < 3
+        assert abs(order[:m].count("b") - m * 0.103 / 1.5) < 3
     for m in range(550):
         assert abs(others[:m].count("y") - m * 100 / 550) < 3
 
 
 def test_mixing_keeps_every_row(docs, no_docs, rows):
-    got = mixing.mixed(docs, {"s0": 3, "s1": 1}, block_rows=2)
-    positions = [r[0] for r in got.select("_position").collect()]
-    assert len(set(positions)) == len(rows)
-    assert as_multiset(got.select("doc_id", "_mixed").collect()) == as_multiset(
+    got = mixing.mixed(docs, {"s0": 3, "s1": 1})
+    assert sorted(r[0] for r in got.select("position").collect()) == list(range(len(rows)))
+    assert as_multiset(got.select("doc.doc_id", "mixed_as").collect()) == as_multiset(
         (r[0], r[3] if r[3] in ("s0", "s1") else mixing.OTHERS) for r in rows)
     assert mixing.interleaved(docs).columns == docs.columns
     assert mixing.mixed(no_docs).count() == 0

@@ -1,14 +1,16 @@
 """Interleaving document sources so that each keeps its target share all along.
 
-With a share of w, row k of a source is due between places ``k/w`` and ``(k+1)/w``
-(proportionate fair scheduling). For two sources that settles every place: of the
-first m rows, the smaller one has m times its share, rounded. More sources are
-joined in pairs, the lightest first, and each pair is mixed in as one source. So a
-row's place follows from its number by a formula with the exact weights, at any
-size of input, and every source stays within two rows of its exact share.
+Every row of a source has a release time and a deadline that follow from the source's
+weight, and of the released rows the one with the earliest deadline takes the next place
+(proportionate fair scheduling). One pass over all places would be a single task, so the mix is
+cut into stretches that are scheduled side by side. How many rows of each source stand before
+a stretch follows by formula: of two sources, the smaller one has its share of the rows so far,
+rounded, and more sources are joined in pairs, the lightest first. In a stretch with L places and q rows of
+a source, row k is released at ``k * L / q`` and due by ``(k + 1) * L / q``, which can always be kept.
+So a source is never three rows away from its exact share, at any size of input.
 
 When a source runs out, a new phase begins, in which the others go on in the same
-proportions. The phases are joined to the rows, which are numbered inside their
+proportions. The places are joined to the rows, which are numbered inside their
 source in the order of a hash. The numbering runs in hash ranges, so no task sees
 a whole source.
 """
@@ -23,14 +25,17 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.common import corpus_table
 
-BLOCK_ROWS = 16
+# Places that are scheduled together, and such stretches per task.
+STRETCH = 1024
+STRETCHES = 4096
 # Sources with a weight of their own; all smaller ones together are mixed in as one more source.
 OWN_SHARES = 64
 # A source's rows are numbered in 2**12 ranges of their order.
 RANGE_BITS = 12
 OTHERS = "(others)"
 
-PLAN = "_mixed string, _phases array<struct<first_row: long, start: long, path: array<struct<share: double, lesser: boolean>>>>"
+PHASES = ("start long, length long, sources array<struct<name: string, first_row: long, "
+          "path: array<struct<share: double, lesser: boolean>>>>")
 
 
 def pair_paths(weights: dict[str, float]) -> dict[str, list[tuple[float, bool]]]:
@@ -59,34 +64,20 @@ def place_in_pair(k: int, share: float, lesser: bool) -> int:
     return near - 1 + sum(rows_among(near + i, share, lesser) <= k for i in range(4))
 
 
-def place_column(number: Column, path: Column) -> Column:
-    """``place_in_pair`` through all pairs of a path, by the same arithmetic."""
-    def outward(k: Column, pair: Column) -> Column:
-        near = F.floor((k + 0.5) / F.when(pair["lesser"], pair["share"]).otherwise(1 - pair["share"])) - 1
-        place = near - 1
-        for i in range(4):
-            few = F.floor((near + i) * pair["share"] + 0.5)
-            place = place + (F.when(pair["lesser"], few).otherwise(near + i - few) <= k).cast("long")
-        return place
-
-    return F.aggregate(path, number.cast("long"), outward)
-
-
-def mixing_plan(rows: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Per source its phases: from which of its rows on, where in the mix the phase starts, and the source's pairs."""
+def phases_of(rows: dict[str, int], weights: dict[str, float]) -> list[tuple]:
+    """(start, length, sources) of each phase; each source with the first of its rows that is in the phase, and its pairs."""
     left = {name: n for name, n in rows.items() if n}
     done = dict.fromkeys(left, 0)
-    phases: dict[str, list[tuple]] = {name: [] for name in left}
-    start = 0
+    phases, start = [], 0
     while left:
         paths = pair_paths({name: weights[name] for name in left})
         length = None
         for name, path in paths.items():
-            phases[name].append((done[name], start, path))
             last = left[name] - 1
             for pair in path:
                 last = place_in_pair(last, *pair)
             length = last + 1 if length is None else min(length, last + 1)
+        phases.append((start, length, [(name, done[name], path) for name, path in paths.items()]))
         for name, path in paths.items():
             taken = length
             for pair in reversed(path):
@@ -95,7 +86,55 @@ def mixing_plan(rows: dict[str, int], weights: dict[str, float]) -> list[tuple]:
             left[name] -= taken
         start += length
         left = {name: n for name, n in left.items() if n}
-    return list(phases.items())
+    return phases
+
+
+def rows_before(place: Column, path: Column) -> Column:
+    """How many of a source's rows stand before a place of the phase: ``rows_among`` through all its pairs."""
+    def inward(m: Column, pair: Column) -> Column:
+        few = F.floor(m * pair["share"] + 0.5)
+        return F.when(pair["lesser"], few).otherwise(m - few)
+
+    return F.aggregate(F.reverse(path), place, inward)
+
+
+def earliest_deadline_first(quotas: Column, length: Column) -> Column:
+    """An array with (source, row) for each place of a stretch; ``quotas`` are the sources' rows in it, ``length`` their sum."""
+    def take(state: Column, place: Column) -> Column:
+        def due(quota: Column, i: Column) -> Column:
+            row = F.get(state["taken"], i)
+            released = (row < quota) & (F.floor(row * length / quota) <= place)
+            return F.when(released, F.struct(F.ceil((row + 1) * length / quota).alias("deadline"), i.alias("source"), row.alias("row")))
+
+        # The choice is bound to a variable, so that it is made once.
+        return F.element_at(F.transform(F.array(F.array_min(F.transform(quotas, due))), lambda next_one: F.struct(
+            F.transform(state["taken"], lambda n, i: n + (i == next_one["source"]).cast("long")).alias("taken"),
+            F.concat(state["places"], F.array(F.struct(next_one["source"].alias("source"), next_one["row"].alias("row"))))
+            .alias("places"))), 1)
+
+    start = F.struct(F.transform(quotas, lambda q: F.lit(0).cast("long")).alias("taken"),
+                     F.array().cast("array<struct<source: int, row: bigint>>").alias("places"))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), length - 1), start, take, lambda state: state["places"])
+
+
+def schedule(spark: SparkSession, phases: list[tuple]) -> DataFrame:
+    """(_mixed, _number, _position): the place of every source's rows in the mix."""
+    task = STRETCH * STRETCHES
+    parts = spark.createDataFrame(phases, PHASES).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(task).cast("long"))).alias("part"))
+    last = F.least(F.col("part") + task, "length") - 1
+    stretches = parts.select("*", F.explode(F.sequence("part", last, F.lit(STRETCH).cast("long"))).alias("from")).repartition(
+        "start", "from")
+    until = F.least(F.col("from") + STRETCH, "length")
+    counted = stretches.select("start", "from", (until - F.col("from")).alias("places"), F.transform(
+        "sources", lambda s: F.struct(s["name"].alias("name"), (s["first_row"] + rows_before(F.col("from"), s["path"])).alias("first"),
+                                      (rows_before(until, s["path"]) - rows_before(F.col("from"), s["path"])).alias("quota")))
+        .alias("sources"))
+    found = counted.select("start", "from", "sources", F.posexplode(
+        earliest_deadline_first(F.col("sources.quota"), F.col("places"))).alias("place", "taken"))
+    source = F.get("sources", F.col("taken.source"))
+    return found.select(source["name"].alias("_mixed"), (source["first"] + F.col("taken.row")).alias("_number"),
+                        (F.col("start") + F.col("from") + F.col("place")).alias("_position"))
 
 
 def numbered(rows: DataFrame, group: str) -> DataFrame:
@@ -118,8 +157,8 @@ def spread_evenly(rows: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
-          power: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``docs`` with ``_mixed``, ``_block`` (of so many rows of the source) and ``_position`` (in the mix, from 0 without gaps).
+          power: float = 0.5) -> DataFrame:
+    """(doc, mixed_as, position) per row of ``docs``: its columns, its source in the mix, and its place from 0 without gaps.
 
     ``weights`` gives target weights by source; all other sources form one
     more, weighted by their mean, in which each has the share of its size. Without it, the 64 largest sources weigh the
@@ -133,37 +172,30 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col:
     weights = {name: float(weight) for name, weight in weights.items() if weight > 0}
     weights[OTHERS] = sum(weights.values()) / len(weights) if weights else 1.0
 
+    def named(source: Column) -> Column:
+        return F.when(source.isin([n for n in weights if n != OTHERS]), source).otherwise(F.lit(OTHERS))
+
     source = F.col(source_col).cast("string")
-    named = F.when(source.isin([n for n in weights if n != OTHERS]), source).otherwise(F.lit(OTHERS))
     # Rows of equal content have equal hashes; which of them comes first makes no difference.
-    order = F.xxhash64(F.lit("mix"), *[F.col(c) for c in docs.columns if not c.startswith("_")])
-    ranged = (docs.withColumn("_mixed", named).withColumn("_own", F.coalesce(source, F.lit(""))).withColumn("_order", order)
-              .withColumn("_range", F.shiftright("_order", 64 - RANGE_BITS).cast("long")))
-    totals = {row["_mixed"]: row["n"] for row in sizes.groupBy(
-        F.when(F.col("source").isin([n for n in weights if n != OTHERS]), F.col("source")).otherwise(F.lit(OTHERS)).alias("_mixed"))
-        .agg(F.sum("count").alias("n")).collect()}
+    order = F.xxhash64(F.lit("mix"), *[F.col(c) for c in docs.columns])
+    ranged = docs.select(F.struct("*").alias("doc"), named(source).alias("_mixed"), F.coalesce(source, F.lit("")).alias("_own"),
+                         order.alias("_order"), F.shiftright(order, 64 - RANGE_BITS).cast("long").alias("_range"))
+    totals = {row["_mixed"]: row["n"] for row in sizes.groupBy(named(F.col("source")).alias("_mixed"))
+              .agg(F.sum("count").alias("n")).collect()}
     if OTHERS in totals:
         rest = F.col("_mixed") == OTHERS
         ranged = ranged.where(~rest).unionByName(spread_evenly(ranged.where(rest)))
-    plan = docs.sparkSession.createDataFrame(mixing_plan(totals, weights), PLAN)
-
-    # The plan has a row per named source: at most as many as there are weights.
-    placed = numbered(ranged, "_mixed").join(F.broadcast(plan), "_mixed").withColumn(
-        "_phase", F.element_at(F.filter("_phases", lambda p: p["first_row"] <= F.col("_number")), -1))
-    phase = F.col("_phase")
-    return placed.withColumn("_block", F.floor(F.col("_number") / block_rows)).withColumn(
-        "_position", phase["start"] + place_column(F.col("_number") - phase["first_row"], phase["path"])).select(
-        *docs.columns, "_mixed", "_block", "_position")
+    places = schedule(docs.sparkSession, phases_of(totals, weights))
+    return numbered(ranged, "_mixed").join(places, ["_mixed", "_number"]).select(
+        "doc", F.col("_mixed").alias("mixed_as"), F.col("_position").alias("position"))
 
 
 def interleaved(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All rows of ``docs``, laid out in the order of the mix: any stretch of the output has the target shares."""
-    return (mixed(docs, weights).repartitionByRange("_position").sortWithinPartitions("_position")
-            .select(*docs.columns))
+    return mixed(docs, weights).repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in the mix of its sources."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "source")
-    return mixed(docs).select("doc_id", "source", F.col("_mixed").alias("mixed_as"), F.col("_block").alias("block"),
-                              F.col("_position").alias("position"))
+    return mixed(docs).select("doc.doc_id", "doc.source", "mixed_as", "position")
