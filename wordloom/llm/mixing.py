@@ -123,8 +123,9 @@ def schedule(spark: SparkSession, phases: list[tuple]) -> DataFrame:
     parts = spark.createDataFrame(phases, PHASES).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(task).cast("long"))).alias("part"))
     last = F.least(F.col("part") + task, "length") - 1
+    # With a given number, as so few bytes would otherwise be put together in one task.
     stretches = parts.select("*", F.explode(F.sequence("part", last, F.lit(STRETCH).cast("long"))).alias("from")).repartition(
-        "start", "from")
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "start", "from")
     until = F.least(F.col("from") + STRETCH, "length")
     counted = stretches.select("start", "from", (until - F.col("from")).alias("places"), F.transform(
         "sources", lambda s: F.struct(s["name"].alias("name"), (s["first_row"] + rows_before(F.col("from"), s["path"])).alias("first"),
