@@ -69,9 +69,10 @@ def test_similar_documents(docs, no_docs, rows, n, percent):
     assert similar_documents.without_similar(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("sorted_segments", [400, 1])
-def test_repeated_strings(docs, no_docs, rows, monkeypatch, sorted_segments):
+@pytest.mark.parametrize("sorted_segments, broadcast", [(400, 100_000), (1, 100_000), (1, 0)])
+def test_repeated_strings(docs, no_docs, rows, monkeypatch, sorted_segments, broadcast):
     monkeypatch.setattr(repeats, "SORTED_SEGMENTS", sorted_segments)
+    monkeypatch.setattr(repeats, "BROADCAST_HASHES", broadcast)
     data = [(text or "").encode() for _, text, *_ in rows]
     strings = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
     expected = Counter()

@@ -27,17 +27,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.common import corpus_table, materialize
 from wordloom.llm.similar_documents import mix
+from wordloom.operators.joins import lookup_join
 
 ANCHOR_BYTES = 32
 # Bytes sorted at a time, and the most segments of one anchor that are sorted together.
 SORTED_BYTES = 1 << 18
 SORTED_SEGMENTS = 400
 NARROW_STARTS = 32
+# Tables of hashes are broadcast up to this many rows.
+BROADCAST_HASHES = 100_000
 
 SEGMENTS = "array<struct<start: int, starts: int, anchor: long, digest: long, loops: boolean>>"
 STARTS = "array<struct<first: int, last: int>>"
@@ -183,8 +186,12 @@ def narrow_segments(length: int):
 
     Starts are counted back from the first anchor in their string, so equal strings get equal keys.
     """
-    schema = pa.schema([("core", pa.binary()), ("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()),
-                        ("starts", pa.int32()), ("bytes", pa.binary())])
+    schema = pa.schema([("core", pa.binary()), ("piece", pa.binary()), ("anchor", pa.int64()), ("digest", pa.int64()),
+                        ("start", pa.int32()), ("starts", pa.int32()), ("bytes", pa.binary())])
+
+    def keyed(core: bytes, piece: bytes) -> dict[str, bytes]:
+        shared = xxhash.xxh3_128_digest(core)
+        return {"core": shared, "piece": xxhash.xxh3_128_digest(shared + piece), "bytes": piece}
 
     def cut(data: bytes, anchor: int) -> Iterator[tuple[bytes, int, int]]:
         n, before = len(data) - length + 1, -1
@@ -199,8 +206,8 @@ def narrow_segments(length: int):
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{"core": xxhash.xxh3_128_digest(core), "anchor": anchor, "digest": digest, "start": first,
-                     "starts": starts, "bytes": data[first:first + starts + length - 1]}
+            rows = [{"anchor": anchor, "digest": digest, "start": first, "starts": starts,
+                     **keyed(core, data[first:first + starts + length - 1])}
                     for anchor, digest, data in zip(*(column.to_pylist() for column in batch.columns))
                     for core, first, starts in cut(data, anchor)]
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -224,24 +231,33 @@ def digest_strings(length: int):
     return digests
 
 
+def in_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``groups``, which has a row per key; a key with a large share of the rows is spread."""
+    return lookup_join(rows, groups, key, how, BROADCAST_HASHES)
+
+
 def repeated_in_large_groups(cut: DataFrame, length: int) -> DataFrame:
-    """(anchor, digest, repeated) for segments whose anchor has too many of them for one suffix array."""
+    """(anchor, digest, repeated) for segments whose anchor has too many of them for one suffix array.
+
+    A passage's edge can stand in a large share of all texts, so groups are only counted, never brought together.
+    """
     pieces = materialize(cut.select("anchor", "digest", "bytes").mapInArrow(
-        narrow_segments(length), "core binary, anchor long, digest long, start int, starts int, bytes binary"), "pieces")
-    same = Window.partitionBy("core", "bytes")
-    counted = materialize(
-        pieces.withColumn("in_core", F.count(F.lit(1)).over(Window.partitionBy("core")))
-        .withColumn("copies", F.count(F.lit(1)).over(same))
-        .withColumn("place", F.row_number().over(same.orderBy("anchor", "digest", "start"))).where("in_core > 1"),
-        "counted-pieces")
-    settled = counted.where("copies > 1").select(
+        narrow_segments(length),
+        "core binary, piece binary, anchor long, digest long, start int, starts int, bytes binary"), "pieces")
+    place = ["anchor", "digest", "start"]
+    distinct = materialize(pieces.groupBy("core", "piece").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*place)).alias("place")), "distinct-pieces")
+    settled = in_groups(pieces.drop("bytes"), distinct.where("copies > 1").select("piece"), "piece").select(
         "anchor", "digest", F.struct(F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
         .alias("run"))
-    strings = counted.where("in_core > copies AND place = 1").select(
-        "anchor", "digest", "start", (F.col("copies") == 1).alias("alone"), "bytes").mapInArrow(
-        digest_strings(length), "string binary, anchor long, digest long, start int, alone boolean")
-    single = (strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("string"))).where("n > 1 AND alone")
-              .select("anchor", "digest", F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("run")))
+
+    varied = distinct.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
+    unsettled = in_groups(distinct, varied, "core").select("place.*", (F.col("copies") == 1).alias("alone"))
+    strings = materialize(pieces.select(*place, "bytes").join(unsettled, place).select(*place, "alone", "bytes").mapInArrow(
+        digest_strings(length), "string binary, anchor long, digest long, start int, alone boolean"), "strings")
+    repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    single = in_groups(strings.where("alone"), repeated, "string").select(
+        "anchor", "digest", F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("run"))
     return settled.union(single).groupBy("anchor", "digest").agg(F.collect_list("run").alias("repeated"))
 
 
@@ -261,10 +277,11 @@ def repeated_segments(tagged: DataFrame, text_col: str, length: int) -> DataFram
     """(anchor, digest, repeated): for each segment with repeated starts, runs of them."""
     segments = tagged.select("_row", F.inline("_segments"))
     place = F.struct(F.col("_row").alias("row"), "start", "starts")
-    distinct = segments.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"), F.max("loops").alias("loops"))
+    distinct = materialize(segments.groupBy("anchor", "digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"), F.max("loops").alias("loops")), "distinct-segments")
+    varied = materialize(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "anchors")
     # Most anchors have one segment with one copy: nothing to find.
-    distinct = materialize(distinct.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+    distinct = materialize(in_groups(distinct, varied, "anchor", "left").fillna(1, ["kinds"])
                            .where("kinds > 1 OR copies > 1 OR loops"), "segments")
     copied = distinct.where("copies > 1").select("anchor", "digest", F.array(F.struct(
         F.lit(0).alias("first"), (F.col("place.starts") - 1).alias("last"))).cast(STARTS).alias("repeated"))
