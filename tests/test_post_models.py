@@ -7,10 +7,11 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from wordloom.operators import classify, tfidf
-from wordloom.plans import news_terms, post_models
+from wordloom.plans import news_terms, post_models, posts
 
 
 def test_saved_classifier_predicts_as_before(spark, sf001, tmp_path):
@@ -75,3 +76,32 @@ def test_topics(spark, sf001, tmp_path):
         assert 0 <= row.topic < 20
     terms = spark.read.parquet(str(tmp_path / "terms")).collect()
     assert {r.topic for r in terms} == set(centres) and all(1 <= r["rank"] <= 10 for r in terms)
+
+
+def test_reasons_equal_scoring_without_the_term(spark, sf001):
+    clf = posts.sentiment_model(spark, sf001).classifier
+    docs = clf.featurizer().transform(posts.post_documents(spark, sf001).orderBy("post_id").limit(25))
+    reasons = defaultdict(list)
+    for r in post_models.prediction_reasons(spark, sf001).orderBy("post_id", "rank").collect():
+        reasons[r.post_id].append((r.rank, r.term, r.predicted_class, r.effect))
+    for doc in docs.collect():
+        before = clf.model.predictProbability(doc.features)
+        best, found = int(before.toArray().argmax()), []
+        for index in doc.features.indices.tolist():
+            without = {i: v for i, v in zip(doc.features.indices.tolist(), doc.features.values.tolist()) if i != index}
+            effect = before[best] - clf.model.predictProbability(Vectors.sparse(clf.tfidf.size, without))[best]
+            found.append((-round(effect, 9), clf.tfidf.terms[index]))
+        found = [(i + 1, term, clf.class_names[best], pytest.approx(-effect, abs=1e-8))
+                 for i, (effect, term) in enumerate(sorted(found)[:3]) if effect < 0]
+        assert reasons[doc.post_id] == found
+
+
+def test_calibration_bands(spark, sf01, tmp_path):
+    path = str(tmp_path / "correction")
+    rows = sorted(post_models.confidence_calibration(spark, sf01, correction_path=path).collect())
+    assert all(r.band * 10 <= r.confidence <= r.band * 10 + 10 and r.accuracy == r.n_correct * 100 / r.n_posts for r in rows)
+    corrected = [r.corrected for r in rows]
+    assert corrected == sorted(corrected) and 0 <= corrected[0] and corrected[-1] <= 100
+    unseen = posts.scored_posts(spark, sf01).where("test_copies = copies").count()
+    assert 0.4 * unseen < sum(r.n_posts for r in rows) < 0.6 * unseen
+    assert rows == sorted(post_models.confidence_calibration(spark, sf01).collect())

@@ -120,3 +120,10 @@ def in_dictionary(df: DataFrame, dictionary: DataFrame, lemma_col: str = "lemma"
                             .distinct().withColumn("in_dictionary", F.lit(True)))
     return (df.join(known, [lemma_col, class_col], "left")
             .withColumn("in_dictionary", F.coalesce("in_dictionary", F.lit(False))))
+
+
+def unexplained_words(words: DataFrame, dictionary: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The distinct values of ``word`` for which no word class gives a lemma that the dictionary has."""
+    pairs = words.select("word").distinct().select("word", F.explode(F.array(*map(F.lit, WORD_CLASSES))).alias("word_class"))
+    lemmas = in_dictionary(lemmatize_pairs(pairs, dictionary, exceptions), dictionary)
+    return lemmas.groupBy("word").agg(F.bool_or("in_dictionary").alias("known")).where("NOT known").select("word")

@@ -8,16 +8,18 @@ per-(word, class) lemma table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.snowball import with_german_stem
 from wordloom.functions.stemmers import stem_column
-from wordloom.functions.text import whitespace_pieces
+from wordloom.functions.text import WHITESPACE_CLASS, whitespace_pieces
 from wordloom.functions.time import utc_month
 from wordloom.operators import morphology as morph
 from wordloom.operators.joins import lookup_join
+from wordloom.operators.spelling import similar_spellings
 from wordloom.plans import sql_fragments as S
+from wordloom.session import materialize
 from wordloom.sources.tables import read_table
 
 
@@ -141,6 +143,20 @@ def lemma_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~F.col("valid")).alias("n_invalid_class"))
 
 
+def lemma_suggestions(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """For typed words that the lemma dictionary can't explain, up to ``top`` of its lemmas at most two edits away."""
+    typed = F.lower(F.regexp_replace("word", f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""))
+    words = materialize(lemma_requests(spark, tables_dir).select(typed.alias("word")).where("word != ''").groupBy("word")
+                        .agg(F.count(F.lit(1)).alias("n_requests")), "typed_words")
+    dictionary = read_table(spark, tables_dir, "lemma_dictionary")
+    unknown = materialize(morph.unexplained_words(words, dictionary, read_table(spark, tables_dir, "lemma_exceptions")),
+                          "unknown_words")
+    near = similar_spellings(unknown, dictionary.select(F.col("lemma").alias("suggestion")).distinct())
+    rank = F.row_number().over(Window.partitionBy("word").orderBy("distance", "suggestion"))
+    return (near.withColumn("rank", rank).where(F.col("rank") <= top).join(words, "word")
+            .select("word", "rank", "suggestion", "distance", "n_requests"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) ---------
 
 CONSOLE_WORDS_SQL = f"""

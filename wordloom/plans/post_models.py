@@ -1,4 +1,4 @@
-"""Uses of the sentiment model on the labelled posts: drift over time, doubtful labels, a rival with a hidden layer."""
+"""Uses of the sentiment model on the labelled posts: drift, doubtful labels, reasons, calibration, a rival model."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.time import utc_date, utc_month
-from wordloom.operators import classify, metrics, tfidf
+from wordloom.operators import calibration, classify, metrics, tfidf
 from wordloom.operators.joins import maybe_broadcast
+from wordloom.operators.reasons import strongest_terms
 from wordloom.operators.split import replicate
 from wordloom.plans import posts
 from wordloom.session import materialize, scratch_path
@@ -75,6 +77,27 @@ def suspect_post_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(suspect, F.lit(False)).alias("suspect"))
 
 
+def prediction_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three terms of each complete post that speak most for its predicted class, and how much of its probability."""
+    return strongest_terms(posts.post_weights(spark, tables_dir), posts.scored_posts(spark, tables_dir),
+                           posts.sentiment_model(spark, tables_dir).classifier, posts.KEY)
+
+
+def confidence_calibration(spark: SparkSession, tables_dir: str, seed: int = 11,
+                           correction_path: str | None = None) -> DataFrame:
+    """Whether the sentiment model's confidence can be trusted, per ten percent of it, on posts it wasn't trained on.
+
+    A correction is learned on one half of those posts and tested on the other. It is saved to
+    ``correction_path`` or a fresh folder under the checkpoint folder, and applied as read back from there.
+    """
+    path = correction_path or scratch_path(spark, "confidence_correction")
+    unseen = posts.scored_posts(spark, tables_dir).where("test_copies = copies").select(
+        "confidence", (F.col("predicted") == F.col("label")).alias("correct"),
+        (F.pmod(F.xxhash64(F.lit(seed), "post_id"), F.lit(2)) == 0).alias("learn"))
+    calibration.fit_correction(unseen.where("learn")).save(path)
+    return calibration.calibration_bands(IsotonicRegressionModel.load(path).transform(unseen.where("NOT learn")))
+
+
 @dataclass
 class Trained:
     """A trained MLlib model with its scores on the test rows."""

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.encoding import repaired
 from wordloom.functions.missing import is_missing, is_present
 from wordloom.functions.text import term_tokens
 from wordloom.functions.time import utc_month
 from wordloom.operators import classify, embeddings, lexicon, metrics, split, tfidf
 from wordloom.operators.neighbours import nearest_words
 from wordloom.operators.partitioning import spread
+from wordloom.operators.shifts import clearest_shift
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import fitted
 from wordloom.session import materialize, scratch_path
@@ -62,6 +64,19 @@ def posts_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{base}/quarantined")
 
 
+def post_text_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all posts with accents and quotes put right where UTF-8 text had been read as ISO-8859-1.
+
+    The table goes to ``output_dir`` or a fresh folder under the checkpoint folder, with all columns, repeated rows
+    and a column ``repaired``. Returns each distinct post's text and whether it changed.
+    """
+    path = output_dir or scratch_path(spark, "repaired_posts")
+    rows = spread(posts(spark, tables_dir)).withColumn("_right", repaired("text"))
+    changed = F.coalesce(F.col("_right") != F.col("text"), F.lit(False))
+    rows.withColumn("repaired", changed).withColumn("text", F.col("_right")).drop("_right").write.parquet(path)
+    return spark.read.parquet(path).select("post_id", "text", "repaired").dropDuplicates(KEY)
+
+
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment classes of complete posts numbered 0..K-1 in code-point order, with class sizes."""
     return classify.encode_labels(drop_incomplete(spark, tables_dir), "sentiment")
@@ -115,20 +130,20 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf_model(spark, tables_dir).vocabulary(spark).select("term", "df", "idf")
 
 
-def _post_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def post_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.tfidf_weights(post_term_counts(spark, tables_dir), tfidf_model(spark, tables_dir), KEY)
 
 
 def tfidf_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, term, tfidf): L2-normalised weights of vocabulary terms per distinct complete post."""
-    return _post_weights(spark, tables_dir).select("post_id", "term", "tfidf")
+    return post_weights(spark, tables_dir).select("post_id", "term", "tfidf")
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sparse TF-IDF vector (size, indices, values) and label per distinct complete post."""
     model = tfidf_model(spark, tables_dir)
     docs = post_documents(spark, tables_dir)
-    arrays = tfidf.sparse_arrays(_post_weights(spark, tables_dir), docs, KEY)
+    arrays = tfidf.sparse_arrays(post_weights(spark, tables_dir), docs, KEY)
     labels = docs.select("post_id", classify.label_of(class_names(spark, tables_dir), "sentiment").alias("label"))
     return arrays.join(labels, KEY).select("post_id", "label", F.lit(model.size).cast("int").alias("size"),
                                            "indices", "values")
@@ -173,7 +188,7 @@ def sentiment_model(spark: SparkSession, tables_dir: str) -> SentimentArtifacts:
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: training rows and training rows predicted correctly by the fitted model."""
     clf = sentiment_model(spark, tables_dir).classifier
-    scored = _scored_posts(spark, tables_dir).where(F.col("copies") > F.col("test_copies"))
+    scored = scored_posts(spark, tables_dir).where(F.col("copies") > F.col("test_copies"))
     w = F.col("copies") - F.col("test_copies")
     per = scored.groupBy("label").agg(F.sum(w).alias("n_train"),
                                       F.sum(F.when(F.col("predicted") == F.col("label"), w).otherwise(0)).alias("n_correct"))
@@ -187,7 +202,7 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(clf.history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double")
 
 
-def _scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct complete post scored by the model, written once per session (six queries read it)."""
     def score():
         clf = sentiment_model(spark, tables_dir).classifier
@@ -197,21 +212,21 @@ def _scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class probabilities of every distinct complete post, with its split ('test' if any copy is in test)."""
-    scored = _scored_posts(spark, tables_dir)
+    scored = scored_posts(spark, tables_dir)
     return scored.select("post_id", F.when(F.col("test_copies") > 0, "test").otherwise("train").alias("split"),
                          "probabilities")
 
 
 def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted label, class name and confidence (percent) from each post's probabilities."""
-    scored = _scored_posts(spark, tables_dir)
+    scored = scored_posts(spark, tables_dir)
     return scored.select("post_id", "probabilities", F.col("label").alias("actual"), "predicted", "predicted_class",
                          "confidence")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out actual-by-predicted counts (test rows, repeats counted), all K x K cells."""
-    scored = _scored_posts(spark, tables_dir).where(F.col("test_copies") > 0)
+    scored = scored_posts(spark, tables_dir).where(F.col("test_copies") > 0)
     pairs = scored.select(F.col("label").alias("actual"), "predicted", "test_copies")
     return metrics.confusion_matrix(pairs, len(class_names(spark, tables_dir)), "test_copies")
 
@@ -361,9 +376,17 @@ def post_channel_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "human_negative", "lexicon_positive", "lexicon_negative", change.alias("change"))
 
 
+def author_tone_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author the moment at which the valence of their posts changed most clearly, with the means before and after."""
+    docs = posts(spark, tables_dir).dropDuplicates(KEY)
+    scored = valence_of(spark, tables_dir, docs, ["author_handle", "posted_at", "post_id"], "text")
+    rows = materialize(scored.where("compound IS NOT NULL"), "author_valence")
+    return clearest_shift(rows, "author_handle", "posted_at", "post_id", "compound")
+
+
 def model_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (model class, lexicon label) pairs over distinct complete posts."""
-    scored = _scored_posts(spark, tables_dir).select("post_id", "text", "predicted_class")
+    scored = scored_posts(spark, tables_dir).select("post_id", "text", "predicted_class")
     pol = polarity_of(spark, tables_dir, scored, KEY, "text")
     return (scored.join(pol, KEY)
             .groupBy(F.col("predicted_class").alias("model_class"),
@@ -420,6 +443,21 @@ VALENCE_SQL = S.valence_sql(S.DISTINCT_POSTS, "post_id", "text")
 
 VALENCE_LABEL_SQL = f"SELECT post_id, compound, {S.valence_label_sql('compound')} AS label FROM ({VALENCE_SQL})"
 
+AUTHOR_TONE_SHIFT_SQL = f"""
+WITH rows AS (
+  SELECT author_handle, posted_at, post_id, CAST(compound AS DECIMAL(18, 9)) AS v
+  FROM ({VALENCE_SQL}) JOIN (SELECT DISTINCT post_id, author_handle, posted_at FROM sentiment_posts) USING (post_id)
+  WHERE compound IS NOT NULL),
+sums AS (
+  SELECT author_handle, posted_at, count(*) OVER past AS a, count(*) OVER rest AS b, sum(v) OVER past AS s, sum(v) OVER rest AS t
+  FROM rows
+  WINDOW past AS (PARTITION BY author_handle ORDER BY posted_at, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         rest AS (PARTITION BY author_handle ORDER BY posted_at, post_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+cuts AS (SELECT *, CAST(s AS DOUBLE) / a AS before, CAST(t AS DOUBLE) / b AS after FROM sums WHERE a > 0)
+SELECT author_handle, posted_at AS changed_at, a AS n_before, b AS n_after, before, after, after - before AS change
+FROM cuts WHERE author_handle IN (SELECT author_handle FROM rows GROUP BY author_handle HAVING min(v) < max(v))
+QUALIFY row_number() OVER (PARTITION BY author_handle ORDER BY round(abs(after - before) * sqrt(a * b / (a + b)), 9) DESC, a) = 1"""
+
 LEXICON_VALENCE_REPORT_SQL = f"""
 SELECT p.post_id, {S.polarity_label_sql('p.polarity', True)} AS sentiment, {S.valence_label_sql('v.compound')} AS emotion
 FROM ({POLARITY_SQL}) p JOIN ({VALENCE_SQL}) v USING (post_id)"""
