@@ -12,6 +12,7 @@ from wordloom.operators.profile import profile_corpus
 from wordloom.sources.tables import NEWS_ARTICLES, SENTIMENT_POSTS
 from wordloom.streaming import incremental, jobs
 from wordloom.streaming.commit import CommitLog
+from wordloom.streaming.history import merge_history
 from tests.conftest import rows_as_set
 
 KEY = ["article_id", "ingested_at"]
@@ -120,6 +121,21 @@ def test_merge_latest_is_idempotent_and_order_free(spark, tmp_path, news):
     assert latest == {1: ts(3, 1), 2: ts(2, 1), 3: ts(2, 5), 4: ts(4, 1), 5: ts(5, 1)}
 
 
+def test_history_is_idempotent_and_order_free(spark, tmp_path, news):
+    first, middle, last = (news.where(c) for c in ("ingested_at < '2024-01-02'", "ingested_at >= '2024-01-02' AND article_id < 4",
+                                                   "article_id >= 4"))
+    found = []
+    for name, batches in (("a", (first, middle, last)), ("b", (last, middle, first, middle)), ("c", (news,))):
+        history = CommitLog(spark, str(tmp_path / name), "merge")
+        for batch in batches:
+            merge_history(batch, history, "article_id", "ingested_at", "headline")
+        found.append(rows_as_set(history.read_unit(history.committed_ids()[-1]).select(
+            "article_id", "version", "valid_to", "changed_columns", "words_removed", "words_added")))
+    assert found[0] == found[1] == found[2]
+    assert found[0][:2] == [(1, 1, ts(3, 1), (), (), ()), (1, 2, None, ("headline", "category"), (), ("big",))]
+    assert len(found[0]) == 6 and all(r[2] is None for r in found[0][1:])
+
+
 def test_category_day_volume_counts_late_rows(spark, tmp_path, news):
     source = tmp_path / "feed"
     news.write.parquet(str(source / "a"))
