@@ -19,6 +19,7 @@ from wordloom.operators import language as lang_ops
 from wordloom.operators import profile as prof
 from wordloom.operators.partitioning import spread
 from wordloom.operators.sentences import split_sentences as split_sentences_op
+from wordloom.operators.summaries import central_sentences
 from wordloom.plans import sql_fragments as S
 from wordloom.plans.common import NEWS_KEY, fitted
 from wordloom.session import materialize
@@ -137,6 +138,13 @@ def news_sentence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("words_per_sentence"))
 
 
+def teaser_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most central sentences of each article's latest teaser."""
+    latest = news(spark, tables_dir).groupBy("article_id").agg(F.max_by("short_description", "ingested_at").alias("teaser"))
+    found = split_sentences_op(spread(latest), read_table(spark, tables_dir, "abbreviations"), ["article_id"], "teaser")
+    return central_sentences(found, "article_id")
+
+
 def language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per detected language: headline count, mean and maximum word count."""
     rows = news_profile_corpus(spark, tables_dir)
