@@ -73,3 +73,20 @@ def word_class_of_tag(tag: Column | str) -> Column:
             .when(t.startswith("JJ"), F.lit("a"))
             .when(t.startswith("RB"), F.lit("r"))
             .otherwise(F.lit("n")))
+
+
+def noun_phrases(tagged: DataFrame, key_cols: list[str], pos_col: str = "pos", token_col: str = "token") -> DataFrame:
+    """(keys..., start, phrase, n_words): longest runs of adjectives followed by nouns, lower-cased.
+
+    Takes the rows of ``pos_tag``. A run needs a noun; an adjective after a noun starts the next one.
+    """
+    noun, adjective = F.col("tag").startswith("NN"), F.col("tag").startswith("JJ")
+    text = Window.partitionBy(*key_cols).orderBy(pos_col)
+    parts = tagged.withColumn("_noun", noun).withColumn("_part", noun | adjective)
+    starts = ~F.lag("_part", 1, False).over(text) | (F.lag("_noun", 1, False).over(text) & adjective)
+    parts = parts.withColumn("_starts", F.col("_part") & starts)
+    runs = parts.withColumn("_run", F.count_if("_starts").over(text)).where("_part")
+    words = F.array_sort(F.collect_list(F.struct(F.col(pos_col).alias("at"), F.lower(token_col).alias("word"))))
+    return (runs.groupBy(*key_cols, "_run").agg(words.alias("_words"), F.bool_or("_noun").alias("_named")).where("_named")
+            .select(*key_cols, F.col("_words")[0]["at"].cast("int").alias("start"),
+                    F.array_join("_words.word", " ").alias("phrase"), F.size("_words").alias("n_words")))

@@ -174,6 +174,24 @@ def pos_tag_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.select(*NEWS_KEY, F.col("pos").cast("int"), "token", "tag")
 
 
+def headline_noun_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of ingestion, how many articles name each noun phrase in a headline, and its rank in that month.
+
+    Only English headlines are read, as the tags are English.
+    """
+    detected = news_plans.detect_language(spark, tables_dir).where(F.col("detected_language") == "en")
+    tokens = _headline_tokens(spark, tables_dir).join(detected.select(*NEWS_KEY), NEWS_KEY, "left_semi")
+    tagged = tagging.pos_tag(tokens, read_table(spark, tables_dir, "tag_lexicon"), NEWS_KEY)
+    named = tagging.noun_phrases(tagged, NEWS_KEY).select(
+        "article_id", utc_month("ingested_at").alias("month"), "phrase", "n_words").distinct()
+    counts = named.groupBy("month", "phrase", "n_words").agg(F.count(F.lit(1)).alias("n_articles"))
+    # Phrases with equal counts share a rank, so it follows from how many phrases have each count.
+    sizes = counts.groupBy("month", "n_articles").agg(F.count(F.lit(1)).alias("n"))
+    above = Window.partitionBy("month").orderBy(F.desc("n_articles")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("month", "n_articles", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("rank"))
+    return counts.join(ranks, ["month", "n_articles"]).select("month", "rank", "phrase", "n_words", "n_articles")
+
+
 def lemmatize_news_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma of every token of English headlines, with the word class its tag implies."""
     detected = news_plans.detect_language(spark, tables_dir).where(F.col("detected_language") == "en")
