@@ -24,6 +24,11 @@ SYMBOL_TAGS = {
     "'s": "POS", "n't": "RB", "'m": "VBP", "'re": "VBP", "'ve": "VBP", "'ll": "MD", "'d": "MD",
 }
 
+# Common prepositions, conjunctions and adjectives that a lexicon may lack.
+PREPOSITIONS = ("about", "after", "against", "as", "before", "between", "during", "from", "into", "over", "since", "than",
+                "through", "under", "until", "without")
+PLAIN_ADJECTIVES = {"new": "JJ", "old": "JJ", "more": "JJR", "less": "JJR", "most": "JJS", "least": "JJS"}
+
 # Suffix rules for words missing from the lexicon, tried in order.
 SUFFIX_TAGS = (
     ("ing", "VBG"), ("ed", "VBD"), ("ly", "RB"), ("ous", "JJ"), ("ful", "JJ"), ("able", "JJ"), ("ible", "JJ"),
@@ -44,7 +49,10 @@ def guess_tag(token: Column, position: Column) -> Column:
     tag = (F.when(_symbol_tag(token).isNotNull(), _symbol_tag(token))
            .when(token.rlike(r"^[+-]?\p{N}[\p{N}.,:/]*%?$"), F.lit("CD"))
            .when(~token.rlike(r"\p{L}"), F.lit("SYM"))
-           .when(token.rlike(r"^\p{Lu}") & (position > 0), F.lit("NNP")))
+           .when(lower.isin(*PREPOSITIONS), F.lit("IN")))
+    for word, word_tag in PLAIN_ADJECTIVES.items():
+        tag = tag.when(lower == word, F.lit(word_tag))
+    tag = tag.when(token.rlike(r"^\p{Lu}") & (position > 0), F.lit("NNP"))
     for suffix, suffix_tag in SUFFIX_TAGS:
         tag = tag.when(lower.endswith(suffix) & (F.length(lower) > len(suffix) + 2), F.lit(suffix_tag))
     return tag.otherwise(F.lit("NN"))
