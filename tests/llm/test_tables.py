@@ -69,6 +69,18 @@ def test_similar_documents(docs, no_docs, rows, n, percent):
     assert similar_documents.without_similar(no_docs).count() == 0
 
 
+def test_long_texts_are_screened_before_their_words_are_compared(spark):
+    """Random words, made up for the test: every text has 9000 of them, the second shares 95 % with the first, the third 70 %."""
+    pick = random.Random(3)
+    first = [f"w{pick.random()}" for _ in range(9000)]
+    texts = [" ".join(first[:n] + [f"v{pick.random()}" for _ in range(9000 - n)]) for n in (9000, 8550, 6300)]
+    sketched = similar_documents.with_sketches(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), "text", 1, 0.8)
+    rows = [r["_row"] for r in sketched.orderBy("doc.doc_id").collect()]
+    pairs = spark.createDataFrame([(rows[1], rows[0]), (rows[2], rows[0])], "a long, b long")
+    assert [tuple(r) for r in similar_documents.plausible(pairs, sketched, 0.8).collect()] == [(rows[1], rows[0])]
+
+
 @pytest.mark.parametrize("sorted_segments, broadcast", [(400, 100_000), (1, 100_000), (1, 0)])
 def test_repeated_strings(docs, no_docs, rows, monkeypatch, sorted_segments, broadcast):
     monkeypatch.setattr(repeats, "SORTED_SEGMENTS", sorted_segments)

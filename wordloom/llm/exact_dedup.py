@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.common import corpus_table, materialize
+from wordloom.operators.joins import maybe_broadcast
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # At least 128 bytes, on to the end of the next six odd ones in a row, 4096 at most; some 400 on average.
@@ -86,8 +87,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of equal texts, columns as they came."""
     tagged = materialize(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")), "tagged")
     rows = tagged.select("row_id", "doc.doc_id", "doc.text")
-    dropped = grouped_copies(rows, row_id=F.col("row_id")).where(~F.col("kept")).select("row_id")
-    return tagged.join(dropped, "row_id", "left_anti").select("doc.*")
+    dropped = materialize(grouped_copies(rows, row_id=F.col("row_id")).where(~F.col("kept")).select("row_id"), "dropped")
+    return tagged.join(maybe_broadcast(dropped), "row_id", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
