@@ -46,3 +46,10 @@ def test_latin1_round_trip(spark, tmp_path):
     got = {r.id: r.text for r in read_csv(spark, path, SCHEMA, LATIN1).collect()}
     assert got[5] == "café £5 Ã© â\x80\x99"
     assert all("�" not in (t or "") for t in got.values())
+
+
+def test_a_long_export_is_shared_out_over_files(spark, tmp_path):
+    path = str(tmp_path / "files")
+    write_csv(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), path, UTF8, rows_per_file=2)
+    assert len(list((tmp_path / "files").glob("part-*"))) == 3
+    assert sorted(r.id for r in read_csv(spark, path, SCHEMA, UTF8).collect()) == [1, 2, 3, 4, 5, 6]

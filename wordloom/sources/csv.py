@@ -47,8 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     ])
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = UTF8) -> None:
-    """Write a headed CSV export: quotes doubled, fields with delimiters, quotes or newlines quoted, nulls empty."""
+def write_csv(df: DataFrame, path: str, encoding: str = UTF8, rows_per_file: int = 100_000) -> None:
+    """Write a headed CSV export: quotes doubled, fields with delimiters, quotes or newlines quoted, nulls empty.
+
+    A file with line breaks in its fields is read by one task, so no file gets more than ``rows_per_file`` rows.
+    """
     (df.write.option("header", True)
      .option("quote", '"')
      .option("escape", '"')
@@ -56,4 +59,5 @@ def write_csv(df: DataFrame, path: str, encoding: str = UTF8) -> None:
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", rows_per_file)
      .csv(path))
