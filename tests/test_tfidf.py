@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from wordloom.operators import tfidf
 
@@ -30,6 +31,18 @@ def test_worked_example(spark):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def test_terms_are_counted_inside_each_document(spark):
+    """Without a table of all terms in a task's memory; the texts are made up."""
+    texts = ["red red fox red fox", "", None, "é", "dog", "dog dog Dog cat"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("copies", F.lit(2))
+    counts = tfidf.term_counts(df, ["doc_id"], "text")
+    assert counts.columns == ["doc_id", "term", "n", "copies"]
+    assert sorted(map(tuple, counts.collect())) == [
+        (0, "fox", 2, 2), (0, "fox red", 1, 2), (0, "red", 3, 2), (0, "red fox", 2, 2), (0, "red red", 1, 2),
+        (4, "dog", 1, 2), (5, "cat", 1, 2), (5, "dog", 3, 2), (5, "dog cat", 1, 2), (5, "dog dog", 2, 2)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vocabulary_bounds_ties_and_cap(spark):
     texts = ["aa bb cc", "aa bb", "aa cc", "aa dd", "ee ff"]
     _, docs, counts = corpus(spark, texts)
