@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from wordloom.functions.time import utc_date, utc_month
 from wordloom.operators import calibration, classify, metrics, tfidf
 from wordloom.operators.joins import maybe_broadcast
+from wordloom.operators.network import train_network
 from wordloom.operators.reasons import strongest_terms
-from wordloom.operators.split import replicate
 from wordloom.plans import posts
 from wordloom.session import materialize, scratch_path
 
@@ -135,12 +134,11 @@ def classifier_comparison(spark: SparkSession, tables_dir: str, hidden_units: in
         "post_id", "features", F.col("label").cast("double").alias("label"), "test_copies",
         (F.col("copies") - F.col("test_copies")).alias("train_copies")), "compared_posts")
     test = data.where("test_copies > 0").withColumnRenamed("test_copies", "test_weight")
-    train = replicate(data.select("post_id", "features", "label", "train_copies"), "train_copies", spread_by=["post_id"])
+    train = data.where("train_copies > 0").select("features", "label", F.col("train_copies").alias("weight"))
     n_classes = len(linear.class_names)
-    network = MultilayerPerceptronClassifier(layers=[linear.tfidf.size, hidden_units, n_classes], maxIter=iterations,
-                                             seed=seed, solver="l-bfgs", blockSize=128)
+    network = train_network(train, [linear.tfidf.size, hidden_units, n_classes], iterations, seed)
     models = [_tested("linear", 0, linear.model, test, n_classes),
-              _tested("hidden", hidden_units, network.fit(train), test, n_classes)]
+              _tested("hidden", hidden_units, network, test, n_classes)]
     chosen = max(models, key=lambda m: m.macro_f1)  # the first of equals
     chosen.model.save(model_path or scratch_path(spark, "chosen_classifier"))
     rows = data.agg(F.sum("train_copies"), F.sum("test_copies")).first()
