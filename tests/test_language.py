@@ -89,3 +89,9 @@ def test_combining_marks_stay_inside_words(spark):
     df = spark.createDataFrame([(text, "fr")], "text string, lang string")
     model = L.fit_language_profiles(df, "text", "lang")
     assert {r.gram for r in model.profiles.collect()} >= {" ca", "é "}
+
+
+def test_each_distinct_word_is_scored_once(spark):
+    model = L.fit_language_profiles(spark.createDataFrame(TRAINING, "text string, lang string"), "text", "lang")
+    docs = spark.createDataFrame([("the cat the cat",), ("The river",), ("qqq",), (None,)], "text string")
+    assert sorted(r._word for r in L.word_scores(docs, model, "text").collect()) == ["cat", "qqq", "river", "the"]
