@@ -57,3 +57,8 @@ def test_missing_value_filters_reach_the_scan(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = re.findall(r"PushedFilters: (.*?), ReadSchema", plan)
     assert any("IsNotNull(text)" in p and "IsNotNull(sentiment)" in p for p in pushed)
+
+
+def test_tagged_tokens_are_written_before_their_lemmas_are_looked_up(spark, sf001):
+    plan = news_text.lemmatize_news_tokens(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan

@@ -197,8 +197,9 @@ def lemmatize_news_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     detected = news_plans.detect_language(spark, tables_dir).where(F.col("detected_language") == "en")
     tokens = _headline_tokens(spark, tables_dir).join(detected.select(*NEWS_KEY), NEWS_KEY, "left_semi")
     tagged = tagging.pos_tag(tokens, read_table(spark, tables_dir, "tag_lexicon"), NEWS_KEY)
-    classed = tagged.select(*NEWS_KEY, "pos", "token", "tag", F.lower("token").alias("word"),
-                            tagging.word_class_of_tag("tag").alias("word_class"))
+    # Written once: the distinct pairs and the lookup both read the tagged tokens.
+    classed = materialize(tagged.select(*NEWS_KEY, "pos", "token", "tag", F.lower("token").alias("word"),
+                                        tagging.word_class_of_tag("tag").alias("word_class")), "tagged_tokens")
     pairs = classed.select("word", "word_class").distinct()
     lemmas = morph.lemmatize_pairs(pairs, read_table(spark, tables_dir, "lemma_dictionary"),
                                    read_table(spark, tables_dir, "lemma_exceptions"))
