@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import language as L
 from wordloom.operators.profile import profile_corpus
 from wordloom.sources.tables import NEWS_ARTICLES, SENTIMENT_POSTS
+from wordloom.streaming import history as history_module
 from wordloom.streaming import incremental, jobs
 from wordloom.streaming.commit import CommitLog
 from wordloom.streaming.history import merge_history
@@ -136,6 +137,26 @@ def test_history_is_idempotent_and_order_free(spark, tmp_path, news):
     assert len(found[0]) == 6 and all(r[2] is None for r in found[0][1:])
 
 
+def test_history_takes_known_rows_once_and_long_items_by_parts(spark, tmp_path, monkeypatch):
+    # Made-up versions: repeated words, a missing headline, two versions on one day.
+    texts = {1: ["so so good", "so good good", None, "so"], 2: ["one"]}
+    rows = spark.createDataFrame([(k, ts(day, hour), t) for k, v in texts.items() for (day, hour), t in
+                                  zip([(1, 1), (1, 5), (2, 1), (4, 1)], v)], "id long, at timestamp, text string")
+    found = []
+    for limit in (100, 1):
+        monkeypatch.setattr(history_module, "LONG_HISTORY", limit)
+        history = CommitLog(spark, str(tmp_path / str(limit)), "merge")
+        assert merge_history(rows.union(rows), history, "id", "at", "text") == 0
+        assert merge_history(rows.limit(3), history, "id", "at", "text") is None
+        assert history.committed_ids() == [0]
+        found.append(rows_as_set(history.read_unit(0).select(
+            "id", "version", "valid_to", "changed_columns", "words_removed", "words_added")))
+    assert found[0] == found[1] == [
+        (1, 1, ts(1, 5), (), (), ()), (1, 2, ts(2, 1), ("text",), ("so",), ("good",)),
+        (1, 3, ts(4, 1), ("text",), ("good", "good", "so"), ()), (1, 4, None, ("text",), (), ("so",)),
+        (2, 1, None, (), (), ())]
+
+
 def test_category_day_volume_counts_late_rows(spark, tmp_path, news):
     source = tmp_path / "feed"
     news.write.parquet(str(source / "a"))
