@@ -82,3 +82,11 @@ def test_lexicon_expansion(spark, sf001):
     for r in rows:
         assert r.word not in polarity and r.n_occurrences >= 5 and len(set(r.neighbours)) == 10
         assert r.polarity == pytest.approx(sum(polarity[w] for w in r.neighbours) / 10)
+
+
+def test_posts_are_weighted_by_as_many_tasks_as_their_terms_need(spark, sf001, monkeypatch):
+    n = posts.term_counts(spark, sf001).count()
+    monkeypatch.setattr(posts, "COUNTS_PER_TASK", n // 40)
+    # With the join to the labels, too.
+    assert posts.feature_vectors(spark, sf001).rdd.getNumPartitions() >= 40
+    assert posts.post_weights(spark, sf001).rdd.getNumPartitions() >= 40
